@@ -92,8 +92,8 @@ def classify(responses: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
         .when(not_json, F.lit("malformed"))
-        .when(results.isNull() | (F.size(results) < 1) | first.isNull(), F.lit("no_result"))
-        .when(first["symbol"].isNull(), F.lit("no_symbol"))
+        .when(results.isNull() | (F.size(results) < 1), F.lit("no_result"))
+        .when(first.isNull() | first["symbol"].isNull(), F.lit("no_symbol"))
     )
     return df.select(*responses.columns, reason.alias("reason"), first.alias("quote"))
 
