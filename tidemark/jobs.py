@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import changes as cdc
 from tidemark.operators.keyed import insert_missing, latest, newest_first, oldest_first, update_where, upsert
-from tidemark.operators.refine import clean_bars, clean_quotes, closes, enrich, load_model, prices, transform_changes
+from tidemark.operators import refine
+from tidemark.operators.refine import closes, enrich, load_model, prices, transform_changes
 from tidemark.operators.reports import month_ends, trailing_means, trailing_means_at
 from tidemark.plans import gold, landing, pipeline, replicate
 from tidemark.plans.commits import append_logged, commit
@@ -301,12 +302,12 @@ def _clean(spark, folder, name, cleaner) -> DataFrame:
     return store.read(f"{name}_checked")
 
 
-def clean_bars_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _clean(spark, folder, "bars", clean_bars)
+def clean_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return _clean(spark, folder, "bars", refine.clean_bars)
 
 
-def clean_quotes_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _clean(spark, folder, "quotes", clean_quotes)
+def clean_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return _clean(spark, folder, "quotes", refine.clean_quotes)
 
 
 def silver_prices_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,5 +11,6 @@ SELECT symbol, date, open, high, low, close, volume FROM (
     SELECT b.* FROM bar_changes b, mid
     WHERE b._change_type <> 'update_preimage'
       AND (b._commit_timestamp < mid.ts OR (b._commit_timestamp = mid.ts AND b._commit_version <= mid.v))
-    QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY _commit_timestamp DESC, _commit_version DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY _commit_timestamp DESC, _commit_version DESC,
+        (_change_type = 'delete'), _change_type DESC, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST) = 1
 ) WHERE _change_type <> 'delete'

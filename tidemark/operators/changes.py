@@ -26,14 +26,19 @@ from tidemark.schemas import (
     PREIMAGE,
 )
 
-def latest_change_order() -> list[Column]:
-    """Sort order for "latest change": newest commit time, then newest
-    version, then a non-delete before a delete (only reachable when one
-    commit holds both for a key, which a well-formed log never does)."""
+def latest_change_order(payload: Sequence[str] = ()) -> list[Column]:
+    """Sort order for "latest change": newest commit time, then newest version.
+
+    A well-formed log holds one effective change per key and commit. For
+    logs that do not, the order is made total so that every run picks the
+    same row: a non-delete before a delete, a postimage before an insert,
+    then the greatest payload values (NULL lowest)."""
     return [
         F.desc(COMMIT_TIMESTAMP),
         F.desc(COMMIT_VERSION),
         F.asc((F.col(CHANGE_TYPE) == DELETE).cast("int")),
+        F.desc(CHANGE_TYPE),
+        *[F.desc_nulls_last(c) for c in payload],
     ]
 
 
@@ -44,7 +49,9 @@ def drop_preimages(changes: DataFrame) -> DataFrame:
 
 def latest_change(changes: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """The newest effective change per key, with all columns unchanged."""
-    return latest(drop_preimages(changes), keys, latest_change_order())
+    k = as_list(keys)
+    payload = [c for c in changes.columns if c not in k and c not in CHANGE_METADATA]
+    return latest(drop_preimages(changes), k, latest_change_order(payload))
 
 
 def apply_changes(

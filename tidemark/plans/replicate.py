@@ -135,7 +135,8 @@ def sync(
     def apply(batch: DataFrame, batch_id: int) -> None:
         changes = after_position(batch, position)
         if model is not None:
-            changes = transform_changes(changes, model)
+            # Reduce on the source key first, then run the row-wise model.
+            changes = transform_changes(latest_change(changes, keys), model)
         apply_batch(lh, store, table, changes, keys, batch_id, on_existing_insert=on_existing_insert)
 
     stream = read_parquet_stream(spark, changes_path, max_files_per_trigger=max_files_per_trigger)

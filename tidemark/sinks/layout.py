@@ -77,15 +77,19 @@ def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 10, rel_error:
     for i, b in enumerate(bounds):
         splits = [-math.inf] + sorted(set(b)) + [math.inf]
         keyed = Bucketizer(
-            splits=splits, inputCol=f"__k{i}", outputCol=f"__b{i}", handleInvalid="keep"
+            splits=splits, inputCol=f"__k{i}", outputCol=f"__r{i}", handleInvalid="keep"
         ).transform(keyed.fillna({f"__k{i}": -1.0e300}))
+        # Spread the buckets over the full bit width, so that a column with
+        # few distinct values still interleaves evenly with the others.
+        width = len(splits) - 1
+        keyed = keyed.withColumn(f"__b{i}", F.floor(F.col(f"__r{i}") * n / width).cast("bigint"))
     z = F.lit(0).cast("bigint")
     d = len(columns)
     for bit in range(bits):
         for i in range(d):
             b = F.col(f"__b{i}").cast("bigint")
             z = z.bitwiseOR(F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)), bit * d + (d - 1 - i)))
-    drop = [f"__k{i}" for i in range(d)] + [f"__b{i}" for i in range(d)]
+    drop = [f"__{p}{i}" for i in range(d) for p in ("k", "r", "b")]
     return keyed.withColumn("__z", z).drop(*drop)
 
 
