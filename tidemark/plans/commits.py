@@ -7,7 +7,7 @@ it. A reader of the table never sees changes that are not logged.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,22 +33,33 @@ def commit(
     log: bool | None = None,
     props: dict[str, str] | None = None,
     max_records_per_file: int | None = None,
+    partition_by: Sequence[str] = (),
+    partitions: Sequence[str] | None = None,
 ) -> int:
     """Replace ``table`` with ``new``; ``changes(written)`` gives the rows to log.
 
     ``log`` turns change logging on for a new table (like enabling a change
     data feed); by default an existing table's setting is kept.
+    ``partition_by`` partitions a new table. With ``partitions``, ``new``
+    holds only the rows of those partitions of a partitioned table and only
+    they are swapped; the other partitions are not rewritten.
     """
     log = logs_changes(store, table) if log is None else log
-    path = store.write_version(table, new, max_records_per_file=max_records_per_file)
-    written = store.spark.read.parquet(path)
+    if store.exists(table):
+        partition_by = store.partition_columns(table)
+    path = store.write_version(
+        table, new, max_records_per_file=max_records_per_file, partition_by=partition_by
+    )
+    written = store.spark.read.schema(new.schema).parquet(path).select(*new.columns)
     version = store.version(table) + 1
     if log and changes is not None:
         lh.change_log(store, table).commit(changes(written), version)
     all_props = dict(props or {})
     if log:
         all_props[CHANGE_LOG] = "true"
-    return store.publish(table, path, written, all_props)
+    if partitions is not None and store.exists(table):
+        return store.publish_partitions(table, path, partitions, all_props)
+    return store.publish(table, path, new, all_props, partition_by)
 
 
 def append_logged(

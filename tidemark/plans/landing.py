@@ -26,6 +26,7 @@ from tidemark.plans.commits import append_logged, commit
 from tidemark.plans.lakehouse import Lakehouse
 from tidemark.schemas import (
     BAR_KEYS,
+    BAR_PARTITIONS,
     CHANGE_TYPE,
     COMMIT_TIMESTAMP,
     COMMIT_VERSION,
@@ -78,7 +79,15 @@ def land_bars(lh: Lakehouse, parsed: DataFrame, *, tz: str = "UTC", table: str =
     store = lh.landing
     source = first_bar_per_day(flatten_bars(parsed, tz))
     if not store.exists(table):
-        commit(lh, store, table, source, log=True, changes=lambda w: w.withColumn(CHANGE_TYPE, F.lit(INSERT)))
+        commit(
+            lh,
+            store,
+            table,
+            source,
+            log=True,
+            changes=lambda w: w.withColumn(CHANGE_TYPE, F.lit(INSERT)),
+            partition_by=BAR_PARTITIONS,
+        )
     else:
         append_logged(lh, store, table, insert_missing(store.read(table), source, BAR_KEYS))
     return store.read(table)

@@ -17,17 +17,19 @@ from pyspark.sql import DataFrame
 from tidemark.operators.refine import load_model, run_model
 from tidemark.plans import gold, landing, replicate
 from tidemark.plans.lakehouse import Lakehouse
-from tidemark.schemas import BAR_COLUMNS, BAR_KEYS, QUOTE_KEYS
+from tidemark.schemas import BAR_COLUMNS, BAR_KEYS, BAR_PARTITIONS, QUOTE_KEYS
 from tidemark.sinks.tables import CHANGE_LOG
 
-# (bronze table, silver table, model, keys)
+# (bronze table, silver table, model, keys, partition columns)
 SILVER_TABLES = (
-    ("quotes", "prices", "prices", QUOTE_KEYS),
-    ("bars", "closes", "closes", BAR_KEYS),
+    ("quotes", "prices", "prices", QUOTE_KEYS, []),
+    ("bars", "closes", "closes", BAR_KEYS, BAR_PARTITIONS),
 )
 
 
-def mirror_to_bronze(lh: Lakehouse, table: str, keys: list[str], source: DataFrame | None = None) -> DataFrame:
+def mirror_to_bronze(
+    lh: Lakehouse, table: str, keys: list[str], source: DataFrame | None = None, partition_by=()
+) -> DataFrame:
     """Bring ``bronze.<table>`` up to date with ``landing.<table>``.
 
     Absent: copy the landing table (or ``source``) and record the landing
@@ -37,28 +39,32 @@ def mirror_to_bronze(lh: Lakehouse, table: str, keys: list[str], source: DataFra
     log = lh.change_log(lh.landing, table)
     if not lh.bronze.exists(table):
         src = source if source is not None else lh.landing.read(table)
-        out = replicate.full_load(lh, lh.bronze, table, src, position=log.head())
+        out = replicate.full_load(lh, lh.bronze, table, src, position=log.head(), partition_by=partition_by)
         lh.bronze.set_properties(table, {CHANGE_LOG: "true"})
         return out
     return replicate.sync(lh, lh.bronze, table, log.path, keys)
 
 
-def standardize_to_silver(lh: Lakehouse, bronze_table: str, silver_table: str, model: str, keys: list[str]) -> DataFrame:
+def standardize_to_silver(
+    lh: Lakehouse, bronze_table: str, silver_table: str, model: str, keys: list[str], partition_by=()
+) -> DataFrame:
     """Bring ``silver.<silver_table>`` up to date with ``bronze.<bronze_table>``
     through the row-wise ``model``."""
     select_list = load_model(model)
     log = lh.change_log(lh.bronze, bronze_table)
     if not lh.silver.exists(silver_table):
         built = run_model(lh.bronze.read(bronze_table), select_list)
-        return replicate.full_load(lh, lh.silver, silver_table, built, position=log.head())
+        return replicate.full_load(
+            lh, lh.silver, silver_table, built, position=log.head(), partition_by=partition_by
+        )
     if not log.exists():
         return lh.silver.read(silver_table)
     return replicate.sync(lh, lh.silver, silver_table, log.path, keys, model=select_list)
 
 
 def refresh_silver_and_gold(lh: Lakehouse, as_of) -> DataFrame:
-    for bronze_table, silver_table, model, keys in SILVER_TABLES:
-        standardize_to_silver(lh, bronze_table, silver_table, model, keys)
+    for bronze_table, silver_table, model, keys, parts in SILVER_TABLES:
+        standardize_to_silver(lh, bronze_table, silver_table, model, keys, parts)
     return gold.rebuild(lh, lh.silver.read("closes"), lh.silver.read("prices"), as_of)
 
 
@@ -67,7 +73,8 @@ def daily_refresh(lh: Lakehouse, responses: DataFrame, as_of) -> DataFrame:
     returns the deviation report."""
     landing.land(lh, responses)
     mirror_to_bronze(lh, "quotes", QUOTE_KEYS)
-    mirror_to_bronze(lh, "bars", BAR_KEYS, source=lh.landing.read("bars").select(*BAR_COLUMNS))
+    landed = lh.landing.read("bars").select(*BAR_COLUMNS)
+    mirror_to_bronze(lh, "bars", BAR_KEYS, source=landed, partition_by=BAR_PARTITIONS)
     return refresh_silver_and_gold(lh, as_of)
 
 

@@ -37,15 +37,20 @@ def full_load(
     source: DataFrame,
     *,
     position: tuple[dt.datetime, int] | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Replace ``table`` with ``source``, clear its stream position and record
-    the source position the copy reflects (``(commit_timestamp, version)``)."""
+    the source position the copy reflects (``(commit_timestamp, version)``).
+
+    ``partition_by`` partitions the table (daily bars by ``date``), so that
+    later merges rewrite only the partitions their changes touch.
+    """
     props = {
         CHECKPOINT: lh.fresh_checkpoint(store, table),
         APPLIED_BATCH: "-1",
         POSITION: lh.encode_position(position),
     }
-    commit(lh, store, table, source, props=props)
+    commit(lh, store, table, source, props=props, partition_by=partition_by)
     return store.read(table)
 
 
@@ -70,6 +75,17 @@ def apply_batch(
         return False
     k = list(keys)
     before = store.read(table)
+    parts = store.partition_columns(table)
+    touched_parts = None
+    if parts:
+        # Keys include the partition column, so a change only ever affects
+        # its own partition: read and rewrite just the partitions touched.
+        (col,) = parts
+        if col not in k:
+            raise ValueError(f"partition column {col} must be one of the keys {k}")
+        values = changes.select(F.col(col).cast("string")).distinct().collect()
+        touched_parts = sorted(r[0] for r in values if r[0] is not None)
+        before = before.filter(F.col(col).cast("string").isin(touched_parts))
     new = apply_changes(before, changes, k, on_existing_insert=on_existing_insert)
     touched = latest_change(changes, k).select(*k)
 
@@ -78,7 +94,9 @@ def apply_batch(
             before.join(touched, k, "left_semi"), written.join(touched, k, "left_semi"), k
         )
 
-    commit(lh, store, table, new, changes=logged, props={APPLIED_BATCH: str(batch_id)})
+    commit(
+        lh, store, table, new, changes=logged, props={APPLIED_BATCH: str(batch_id)}, partitions=touched_parts
+    )
     return True
 
 

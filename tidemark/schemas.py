@@ -8,6 +8,10 @@ from pyspark.sql import types as T
 QUOTE_KEYS = ["symbol"]
 BAR_KEYS = ["symbol", "date"]
 
+# Daily-bar tables are partitioned by trading date, so merges rewrite only
+# the dates their changes touch and date filters prune whole folders.
+BAR_PARTITIONS = ["date"]
+
 QUOTE_COLUMNS = ["symbol", "name", "currency", "price", "range_52w", "quoted_at"]
 BAR_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume"]
 BAR_DELIVERY_COLUMNS = BAR_COLUMNS + ["fetched_at"]

@@ -26,6 +26,8 @@ from tidemark.schemas import COMMIT_TIMESTAMP, COMMIT_VERSION
 VERSION = "tidemark.version"
 CHANGE_LOG = "tidemark.changeLog"
 CHECKPOINT = "tidemark.checkpoint"
+COLUMNS = "tidemark.columns"
+PARTITIONS = "tidemark.partitionColumns"
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -84,9 +86,22 @@ class TableStore:
                 return r["data_type"]
         raise KeyError(f"no location for {table}")
 
+    def partition_columns(self, table: str) -> list[str]:
+        cols = self.properties(table).get(PARTITIONS, "")
+        return [c for c in cols.split(",") if c]
+
     # -- reading -------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.ident(table))
+        """The table, with its columns in the order they were written
+        (the catalog lists partition columns last)."""
+        df = self.spark.table(self.ident(table))
+        order = self.properties(table).get(COLUMNS)
+        return df.select(*order.split(",")) if order else df
+
+    def partitions(self, table: str) -> set[str]:
+        """Values of the single partition column that the table holds."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.ident(table)}").collect()
+        return {r[0].split("=", 1)[1] for r in rows}
 
     # -- writing -------------------------------------------------------------
     def write_version(
@@ -106,10 +121,29 @@ class TableStore:
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
         if partition_by:
+            # One shuffle on the partition columns, balanced by adaptive
+            # execution: few files per partition, and big ones split.
+            writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").format("parquet")
+            if max_records_per_file:
+                writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         return path
 
+    def _create(self, table: str, path: str, schema_df: DataFrame, props: dict[str, str], partition_by) -> None:
+        ident = self.ident(table)
+        fields = {f.name: f for f in schema_df.schema.fields}
+        cols = ", ".join(f"`{n}` {f.dataType.simpleString()}" for n, f in fields.items())
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        meta = {COLUMNS: ",".join(fields), PARTITIONS: ",".join(partition_by), **props}
+        pairs = ", ".join(f"'{k}' = '{v}'" for k, v in meta.items())
+        self.spark.sql(
+            f"CREATE TABLE {ident} ({cols}) USING parquet{parts} LOCATION '{path}' TBLPROPERTIES ({pairs})"
+        )
+        if partition_by:
+            self.spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
+        self._props.pop(table, None)
+
     def publish(
         self,
         table: str,
@@ -118,24 +152,65 @@ class TableStore:
         props: dict[str, str] | None = None,
         partition_by: Sequence[str] = (),
     ) -> int:
-        """Point ``table`` at ``path`` (creating it if absent); returns the new version."""
+        """Point ``table`` at ``path`` (creating it if absent); returns the new version.
+
+        An unpartitioned table is repointed in one catalog call. A
+        partitioned one is declared again over the new folder, keeping its
+        properties (full rewrites of partitioned tables are rare: loads and
+        compactions; merges use :meth:`publish_partitions`).
+        """
         version = self.version(table) + 1
         all_props = {VERSION: str(version), **(props or {})}
         ident = self.ident(table)
         if self.exists(table):
-            self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{path}'")
-            self.set_properties(table, all_props)
-        else:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema_df.schema.fields)
-            parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-            pairs = ", ".join(f"'{k}' = '{v}'" for k, v in all_props.items())
-            self.spark.sql(
-                f"CREATE TABLE {ident} ({cols}) USING parquet{parts} LOCATION '{path}' "
-                f"TBLPROPERTIES ({pairs})"
-            )
+            partition_by = list(partition_by) or self.partition_columns(table)
             if partition_by:
-                self.spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
-            self._props.pop(table, None)
+                own = {k: v for k, v in self.properties(table).items() if k.startswith("tidemark.")}
+                kept = {**own, **all_props}
+                self.spark.sql(f"DROP TABLE {ident}")
+                self._create(table, path, schema_df, kept, partition_by)
+            else:
+                self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{path}'")
+                self.set_properties(table, all_props)
+        else:
+            self._create(table, path, schema_df, all_props, list(partition_by))
+        self.spark.catalog.refreshTable(ident)
+        return version
+
+    def publish_partitions(
+        self,
+        table: str,
+        path: str,
+        touched: Sequence[str],
+        props: dict[str, str] | None = None,
+    ) -> int:
+        """Swap only the ``touched`` partitions of ``table`` for those written
+        under ``path``; a touched partition that was not written is dropped.
+
+        Each partition is repointed by itself, so other partitions are never
+        rewritten; a reader may see some touched partitions before the rest.
+        """
+        (col,) = self.partition_columns(table)
+        ident = self.ident(table)
+        files = self.spark.read.schema(self.spark.table(ident).schema).parquet(path).inputFiles()
+        written = {f.split(f"/{col}=", 1)[1].split("/", 1)[0] for f in files}
+        existing = self.partitions(table)
+        added, dropped = [], []
+        for value in touched:
+            if value in written and value in existing:
+                self.spark.sql(
+                    f"ALTER TABLE {ident} PARTITION ({col} = '{value}') SET LOCATION '{path}/{col}={value}'"
+                )
+            elif value in written:
+                added.append(f"PARTITION ({col} = '{value}') LOCATION '{path}/{col}={value}'")
+            elif value in existing:
+                dropped.append(f"PARTITION ({col} = '{value}')")
+        if added:
+            self.spark.sql(f"ALTER TABLE {ident} ADD {' '.join(added)}")
+        if dropped:
+            self.spark.sql(f"ALTER TABLE {ident} DROP {', '.join(dropped)}")
+        version = self.version(table) + 1
+        self.set_properties(table, {VERSION: str(version), **(props or {})})
         self.spark.catalog.refreshTable(ident)
         return version
 
@@ -146,22 +221,35 @@ class TableStore:
         *,
         props: dict[str, str] | None = None,
         max_records_per_file: int | None = None,
+        partition_by: Sequence[str] = (),
     ) -> int:
         """Replace the contents (and schema) of ``table`` with ``df``.
 
         Safe when ``df`` reads ``table`` itself: the new files are complete
         before the table is repointed.
         """
-        path = self.write_version(table, df, max_records_per_file=max_records_per_file)
-        return self.publish(table, path, df, props)
+        if not partition_by and self.exists(table):
+            partition_by = self.partition_columns(table)
+        path = self.write_version(
+            table, df, max_records_per_file=max_records_per_file, partition_by=partition_by
+        )
+        return self.publish(table, path, df, props, partition_by)
 
     def append(self, table: str, df: DataFrame) -> int:
-        """Add the rows of ``df`` to ``table`` as new files in its current directory."""
+        """Add the rows of ``df`` to ``table`` as new files.
+
+        Unpartitioned tables get new files in their folder; partitioned ones
+        take the rows through ``INSERT INTO``, which writes each row into its
+        partition's current location and registers new partitions.
+        """
         if not self.exists(table):
             return self.replace(table, df)
-        df.select(*self.read(table).columns).write.mode("append").format("parquet").save(
-            self.location(table)
-        )
+        rows = df.select(*self.read(table).columns)
+        if self.partition_columns(table):
+            catalog_order = self.spark.table(self.ident(table)).columns
+            rows.select(*catalog_order).write.insertInto(self.ident(table))
+        else:
+            rows.write.mode("append").format("parquet").save(self.location(table))
         version = self.version(table) + 1
         self.set_properties(table, {VERSION: str(version)})
         self.spark.catalog.refreshTable(self.ident(table))
