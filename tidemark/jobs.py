@@ -27,7 +27,7 @@ from tidemark.plans.lakehouse import Lakehouse
 from tidemark.schemas import (
     BAR_COLUMNS,
     BAR_KEYS,
-    BAR_PARTITIONS,
+    BAR_PARTITIONING,
     CHANGE_TYPE,
     COMMIT_TIMESTAMP,
     COMMIT_VERSION,
@@ -81,13 +81,13 @@ def bronze_quotes_initial_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_bars_initial_load(spark: SparkSession, folder: str) -> DataFrame:
     lh = _lh(spark)
-    return replicate.full_load(lh, lh.bronze, "bars", read_table(spark, folder, "bars"), partition_by=BAR_PARTITIONS)
+    return replicate.full_load(lh, lh.bronze, "bars", read_table(spark, folder, "bars"), partitioning=BAR_PARTITIONING)
 
 
 def _bronze_sync(spark, folder, table, keys, mode="overwrite") -> DataFrame:
     lh = _lh(spark)
-    parts = BAR_PARTITIONS if table == "bars" else []
-    replicate.full_load(lh, lh.bronze, table, read_table(spark, folder, f"bronze_{table}"), partition_by=parts)
+    parts = BAR_PARTITIONING if table == "bars" else None
+    replicate.full_load(lh, lh.bronze, table, read_table(spark, folder, f"bronze_{table}"), partitioning=parts)
     changes = _changes_path(folder, "quote_changes" if table == "quotes" else "bar_changes")
     return replicate.sync(lh, lh.bronze, table, changes, keys, on_existing_insert=mode)
 
@@ -110,7 +110,7 @@ def bronze_bars_sync_reference_mode(spark: SparkSession, folder: str) -> DataFra
 
 def replay_bar_changes_in_batches(spark: SparkSession, folder: str) -> DataFrame:
     lh = _lh(spark)
-    replicate.full_load(lh, lh.bronze, "bars", read_table(spark, folder, "bronze_bars"), partition_by=BAR_PARTITIONS)
+    replicate.full_load(lh, lh.bronze, "bars", read_table(spark, folder, "bronze_bars"), partitioning=BAR_PARTITIONING)
     return replicate.replay_in_batches(
         lh, lh.bronze, "bars", read_table(spark, folder, "bar_changes"), BAR_KEYS, period="month"
     )
@@ -238,7 +238,7 @@ def upsert_quotes(spark: SparkSession, folder: str) -> DataFrame:
 def insert_missing_bars(spark: SparkSession, folder: str) -> DataFrame:
     lh = _lh(spark)
     store = lh.bronze
-    replicate.full_load(lh, store, "bars", read_table(spark, folder, "bronze_bars"), partition_by=BAR_PARTITIONS)
+    replicate.full_load(lh, store, "bars", read_table(spark, folder, "bronze_bars"), partitioning=BAR_PARTITIONING)
     store.set_properties("bars", {CHANGE_LOG: "true"})
     source = earliest_deliveries(read_table(spark, folder, "bars"))
     append_logged(lh, store, "bars", insert_missing(store.read("bars"), source, BAR_KEYS))
@@ -320,7 +320,7 @@ def silver_prices_build(spark: SparkSession, folder: str) -> DataFrame:
 def silver_closes_build(spark: SparkSession, folder: str) -> DataFrame:
     lh = _lh(spark)
     return replicate.full_load(
-        lh, lh.silver, "closes", closes(read_table(spark, folder, "bronze_bars")), partition_by=BAR_PARTITIONS
+        lh, lh.silver, "closes", closes(read_table(spark, folder, "bronze_bars")), partitioning=BAR_PARTITIONING
     )
 
 
@@ -335,7 +335,7 @@ def silver_prices_sync(spark: SparkSession, folder: str) -> DataFrame:
 def silver_closes_sync(spark: SparkSession, folder: str) -> DataFrame:
     lh = _lh(spark)
     replicate.full_load(
-        lh, lh.silver, "closes", closes(read_table(spark, folder, "bronze_bars")), partition_by=BAR_PARTITIONS
+        lh, lh.silver, "closes", closes(read_table(spark, folder, "bronze_bars")), partitioning=BAR_PARTITIONING
     )
     return replicate.sync(
         lh, lh.silver, "closes", _changes_path(folder, "bar_changes"), BAR_KEYS, model=load_model("closes")
@@ -389,7 +389,7 @@ def daily_refresh(spark: SparkSession, folder: str, as_of: dt.date = REFRESH_AS_
 def refresh_gold_from_changes(spark: SparkSession, folder: str, as_of: dt.date = REFRESH_AS_OF) -> DataFrame:
     lh = _lh(spark)
     replicate.full_load(lh, lh.bronze, "quotes", read_table(spark, folder, "bronze_quotes"))
-    replicate.full_load(lh, lh.bronze, "bars", read_table(spark, folder, "bronze_bars"), partition_by=BAR_PARTITIONS)
+    replicate.full_load(lh, lh.bronze, "bars", read_table(spark, folder, "bronze_bars"), partitioning=BAR_PARTITIONING)
     for bronze_table, silver_table, model, keys, parts in pipeline.SILVER_TABLES:
         pipeline.standardize_to_silver(lh, bronze_table, silver_table, model, keys, parts)
     return pipeline.catch_up_from_changes(

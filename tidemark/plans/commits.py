@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.lakehouse import Lakehouse
 from tidemark.schemas import CHANGE_TYPE, COMMIT_VERSION, INSERT
+from tidemark.sinks.partitioning import Partitioning
 from tidemark.sinks.tables import CHANGE_LOG, TableStore
 
 ChangesFn = Callable[[DataFrame], DataFrame]
@@ -33,24 +34,22 @@ def commit(
     log: bool | None = None,
     props: dict[str, str] | None = None,
     max_records_per_file: int | None = None,
-    partition_by: Sequence[str] = (),
+    partitioning: Partitioning | None = None,
     partitions: Sequence[str] | None = None,
 ) -> int:
     """Replace ``table`` with ``new``; ``changes(written)`` gives the rows to log.
 
     ``log`` turns change logging on for a new table (like enabling a change
     data feed); by default an existing table's setting is kept.
-    ``partition_by`` partitions a new table. With ``partitions``, ``new``
+    ``partitioning`` partitions a new table. With ``partitions``, ``new``
     holds only the rows of those partitions of a partitioned table and only
     they are swapped; the other partitions are not rewritten.
     """
     log = logs_changes(store, table) if log is None else log
     if store.exists(table):
-        partition_by = store.partition_columns(table)
-    path = store.write_version(
-        table, new, max_records_per_file=max_records_per_file, partition_by=partition_by
-    )
-    written = store.spark.read.schema(new.schema).parquet(path).select(*new.columns)
+        partitioning = store.partitioning(table)
+    path = store.write_version(table, new, max_records_per_file=max_records_per_file, partitioning=partitioning)
+    written = store.read_version(path, new.schema, partitioning)
     version = store.version(table) + 1
     if log and changes is not None:
         lh.change_log(store, table).commit(changes(written), version)
@@ -59,7 +58,7 @@ def commit(
         all_props[CHANGE_LOG] = "true"
     if partitions is not None and store.exists(table):
         return store.publish_partitions(table, path, partitions, all_props)
-    return store.publish(table, path, new, all_props, partition_by)
+    return store.publish(table, path, new, all_props, partitioning)
 
 
 def append_logged(

@@ -26,7 +26,7 @@ from tidemark.plans.commits import append_logged, commit
 from tidemark.plans.lakehouse import Lakehouse
 from tidemark.schemas import (
     BAR_KEYS,
-    BAR_PARTITIONS,
+    BAR_PARTITIONING,
     CHANGE_TYPE,
     COMMIT_TIMESTAMP,
     COMMIT_VERSION,
@@ -86,7 +86,7 @@ def land_bars(lh: Lakehouse, parsed: DataFrame, *, tz: str = "UTC", table: str =
             source,
             log=True,
             changes=lambda w: w.withColumn(CHANGE_TYPE, F.lit(INSERT)),
-            partition_by=BAR_PARTITIONS,
+            partitioning=BAR_PARTITIONING,
         )
     else:
         append_logged(lh, store, table, insert_missing(store.read(table), source, BAR_KEYS))

@@ -17,18 +17,18 @@ from pyspark.sql import DataFrame
 from tidemark.operators.refine import load_model, run_model
 from tidemark.plans import gold, landing, replicate
 from tidemark.plans.lakehouse import Lakehouse
-from tidemark.schemas import BAR_COLUMNS, BAR_KEYS, BAR_PARTITIONS, QUOTE_KEYS
+from tidemark.schemas import BAR_COLUMNS, BAR_KEYS, BAR_PARTITIONING, QUOTE_KEYS
 from tidemark.sinks.tables import CHANGE_LOG
 
 # (bronze table, silver table, model, keys, partition columns)
 SILVER_TABLES = (
-    ("quotes", "prices", "prices", QUOTE_KEYS, []),
-    ("bars", "closes", "closes", BAR_KEYS, BAR_PARTITIONS),
+    ("quotes", "prices", "prices", QUOTE_KEYS, None),
+    ("bars", "closes", "closes", BAR_KEYS, BAR_PARTITIONING),
 )
 
 
 def mirror_to_bronze(
-    lh: Lakehouse, table: str, keys: list[str], source: DataFrame | None = None, partition_by=()
+    lh: Lakehouse, table: str, keys: list[str], source: DataFrame | None = None, partitioning=None
 ) -> DataFrame:
     """Bring ``bronze.<table>`` up to date with ``landing.<table>``.
 
@@ -39,14 +39,14 @@ def mirror_to_bronze(
     log = lh.change_log(lh.landing, table)
     if not lh.bronze.exists(table):
         src = source if source is not None else lh.landing.read(table)
-        out = replicate.full_load(lh, lh.bronze, table, src, position=log.head(), partition_by=partition_by)
+        out = replicate.full_load(lh, lh.bronze, table, src, position=log.head(), partitioning=partitioning)
         lh.bronze.set_properties(table, {CHANGE_LOG: "true"})
         return out
     return replicate.sync(lh, lh.bronze, table, log.path, keys)
 
 
 def standardize_to_silver(
-    lh: Lakehouse, bronze_table: str, silver_table: str, model: str, keys: list[str], partition_by=()
+    lh: Lakehouse, bronze_table: str, silver_table: str, model: str, keys: list[str], partitioning=None
 ) -> DataFrame:
     """Bring ``silver.<silver_table>`` up to date with ``bronze.<bronze_table>``
     through the row-wise ``model``."""
@@ -55,7 +55,7 @@ def standardize_to_silver(
     if not lh.silver.exists(silver_table):
         built = run_model(lh.bronze.read(bronze_table), select_list)
         return replicate.full_load(
-            lh, lh.silver, silver_table, built, position=log.head(), partition_by=partition_by
+            lh, lh.silver, silver_table, built, position=log.head(), partitioning=partitioning
         )
     if not log.exists():
         return lh.silver.read(silver_table)
@@ -74,7 +74,7 @@ def daily_refresh(lh: Lakehouse, responses: DataFrame, as_of) -> DataFrame:
     landing.land(lh, responses)
     mirror_to_bronze(lh, "quotes", QUOTE_KEYS)
     landed = lh.landing.read("bars").select(*BAR_COLUMNS)
-    mirror_to_bronze(lh, "bars", BAR_KEYS, source=landed, partition_by=BAR_PARTITIONS)
+    mirror_to_bronze(lh, "bars", BAR_KEYS, source=landed, partitioning=BAR_PARTITIONING)
     return refresh_silver_and_gold(lh, as_of)
 
 

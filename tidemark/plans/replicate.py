@@ -26,6 +26,7 @@ from tidemark.operators.refine import transform_changes
 from tidemark.plans.commits import commit
 from tidemark.plans.lakehouse import APPLIED_BATCH, POSITION, Lakehouse
 from tidemark.schemas import COMMIT_TIMESTAMP
+from tidemark.sinks.partitioning import Partitioning
 from tidemark.sinks.tables import CHECKPOINT, TableStore
 from tidemark.streaming.drain import drain, read_parquet_stream
 
@@ -37,20 +38,20 @@ def full_load(
     source: DataFrame,
     *,
     position: tuple[dt.datetime, int] | None = None,
-    partition_by: Sequence[str] = (),
+    partitioning: Partitioning | None = None,
 ) -> DataFrame:
     """Replace ``table`` with ``source``, clear its stream position and record
     the source position the copy reflects (``(commit_timestamp, version)``).
 
-    ``partition_by`` partitions the table (daily bars by ``date``), so that
-    later merges rewrite only the partitions their changes touch.
+    ``partitioning`` partitions the table (daily bars by month of ``date``),
+    so that later merges rewrite only the partitions their changes touch.
     """
     props = {
         CHECKPOINT: lh.fresh_checkpoint(store, table),
         APPLIED_BATCH: "-1",
         POSITION: lh.encode_position(position),
     }
-    commit(lh, store, table, source, props=props, partition_by=partition_by)
+    commit(lh, store, table, source, props=props, partitioning=partitioning)
     return store.read(table)
 
 
@@ -75,17 +76,16 @@ def apply_batch(
         return False
     k = list(keys)
     before = store.read(table)
-    parts = store.partition_columns(table)
+    p = store.partitioning(table)
     touched_parts = None
-    if parts:
-        # Keys include the partition column, so a change only ever affects
+    if p is not None:
+        # Keys include the partitioning date, so a change only ever affects
         # its own partition: read and rewrite just the partitions touched.
-        (col,) = parts
-        if col not in k:
-            raise ValueError(f"partition column {col} must be one of the keys {k}")
-        values = changes.select(F.col(col).cast("string")).distinct().collect()
+        if p.source not in k:
+            raise ValueError(f"partition source {p.source} must be one of the keys {k}")
+        values = changes.select(p.value().cast("string")).distinct().collect()
         touched_parts = sorted(r[0] for r in values if r[0] is not None)
-        before = before.filter(F.col(col).cast("string").isin(touched_parts))
+        before = store.read_partitions(table, touched_parts)
     new = apply_changes(before, changes, k, on_existing_insert=on_existing_insert)
     touched = latest_change(changes, k).select(*k)
 

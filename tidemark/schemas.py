@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from tidemark.sinks.partitioning import Partitioning
+
 # Keys of the two landing and bronze tables.
 QUOTE_KEYS = ["symbol"]
 BAR_KEYS = ["symbol", "date"]
 
-# Daily-bar tables are partitioned by trading date, so merges rewrite only
-# the dates their changes touch and date filters prune whole folders.
-BAR_PARTITIONS = ["date"]
+# Daily-bar tables are partitioned by month of the trading date: merges
+# rewrite only the months their changes touch (late deliveries reach back a
+# few months at most) and date filters prune whole folders.
+BAR_PARTITIONING = Partitioning("date", "month")
 
 QUOTE_COLUMNS = ["symbol", "name", "currency", "price", "range_52w", "quoted_at"]
 BAR_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume"]

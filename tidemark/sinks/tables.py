@@ -20,14 +20,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.schemas import COMMIT_TIMESTAMP, COMMIT_VERSION
+from tidemark.sinks.partitioning import Partitioning
 
 VERSION = "tidemark.version"
 CHANGE_LOG = "tidemark.changeLog"
 CHECKPOINT = "tidemark.checkpoint"
 COLUMNS = "tidemark.columns"
-PARTITIONS = "tidemark.partitionColumns"
+PARTITIONING = "tidemark.partitioning"
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -86,20 +88,25 @@ class TableStore:
                 return r["data_type"]
         raise KeyError(f"no location for {table}")
 
-    def partition_columns(self, table: str) -> list[str]:
-        cols = self.properties(table).get(PARTITIONS, "")
-        return [c for c in cols.split(",") if c]
+    def partitioning(self, table: str) -> Partitioning | None:
+        return Partitioning.decode(self.properties(table).get(PARTITIONING))
 
     # -- reading -------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
-        """The table, with its columns in the order they were written
-        (the catalog lists partition columns last)."""
+        """The table, with its columns in the order they were written and
+        without the hidden partition column."""
         df = self.spark.table(self.ident(table))
         order = self.properties(table).get(COLUMNS)
         return df.select(*order.split(",")) if order else df
 
+    def read_partitions(self, table: str, values: Sequence[str]) -> DataFrame:
+        """Only the rows of the listed partitions (pruned in the catalog)."""
+        p = self.partitioning(table)
+        df = self.spark.table(self.ident(table)).filter(F.col(p.column).cast("string").isin(list(values)))
+        return df.select(*self.properties(table)[COLUMNS].split(","))
+
     def partitions(self, table: str) -> set[str]:
-        """Values of the single partition column that the table holds."""
+        """Values of the partition column that the table holds."""
         rows = self.spark.sql(f"SHOW PARTITIONS {self.ident(table)}").collect()
         return {r[0].split("=", 1)[1] for r in rows}
 
@@ -110,37 +117,48 @@ class TableStore:
         df: DataFrame,
         *,
         max_records_per_file: int | None = None,
-        partition_by: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
     ) -> str:
         """Write ``df`` to a new directory of ``table`` and return its path.
 
         The table is not changed until :meth:`publish` points it there.
+        With a partitioning, rows are shuffled once on the partition value and
+        adaptive execution balances the write: few files per partition, and
+        large partitions split over several tasks.
         """
         path = f"{self.folder(table)}/v{self.version(table) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        if partitioning is not None:
+            df = df.withColumn(partitioning.column, partitioning.value()).hint("rebalance", partitioning.column)
         writer = df.write.mode("errorifexists").format("parquet")
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
-        if partition_by:
-            # One shuffle on the partition columns, balanced by adaptive
-            # execution: few files per partition, and big ones split.
-            writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").format("parquet")
-            if max_records_per_file:
-                writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
-            writer = writer.partitionBy(*partition_by)
+        if partitioning is not None:
+            writer = writer.partitionBy(partitioning.column)
         writer.save(path)
         return path
 
-    def _create(self, table: str, path: str, schema_df: DataFrame, props: dict[str, str], partition_by) -> None:
+    def read_version(self, path: str, schema: T.StructType, partitioning: Partitioning | None) -> DataFrame:
+        """A folder written by :meth:`write_version`, with the given columns."""
+        full = schema
+        if partitioning is not None:
+            full = T.StructType(list(schema.fields) + [T.StructField(partitioning.column, T.DateType())])
+        return self.spark.read.schema(full).parquet(path).select(*schema.names)
+
+    def _create(self, table, path, schema_df: DataFrame, props: dict[str, str], partitioning) -> None:
         ident = self.ident(table)
-        fields = {f.name: f for f in schema_df.schema.fields}
-        cols = ", ".join(f"`{n}` {f.dataType.simpleString()}" for n, f in fields.items())
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        meta = {COLUMNS: ",".join(fields), PARTITIONS: ",".join(partition_by), **props}
+        fields = [(f.name, f.dataType.simpleString()) for f in schema_df.schema.fields]
+        meta = {COLUMNS: ",".join(n for n, _ in fields), **props}
+        parts = ""
+        if partitioning is not None:
+            fields.append((partitioning.column, "date"))
+            parts = f" PARTITIONED BY ({partitioning.column})"
+            meta[PARTITIONING] = partitioning.encode()
+        cols = ", ".join(f"`{n}` {t}" for n, t in fields)
         pairs = ", ".join(f"'{k}' = '{v}'" for k, v in meta.items())
         self.spark.sql(
             f"CREATE TABLE {ident} ({cols}) USING parquet{parts} LOCATION '{path}' TBLPROPERTIES ({pairs})"
         )
-        if partition_by:
+        if partitioning is not None:
             self.spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
         self._props.pop(table, None)
 
@@ -150,7 +168,7 @@ class TableStore:
         path: str,
         schema_df: DataFrame,
         props: dict[str, str] | None = None,
-        partition_by: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
     ) -> int:
         """Point ``table`` at ``path`` (creating it if absent); returns the new version.
 
@@ -163,17 +181,16 @@ class TableStore:
         all_props = {VERSION: str(version), **(props or {})}
         ident = self.ident(table)
         if self.exists(table):
-            partition_by = list(partition_by) or self.partition_columns(table)
-            if partition_by:
+            partitioning = partitioning or self.partitioning(table)
+            if partitioning is not None:
                 own = {k: v for k, v in self.properties(table).items() if k.startswith("tidemark.")}
-                kept = {**own, **all_props}
                 self.spark.sql(f"DROP TABLE {ident}")
-                self._create(table, path, schema_df, kept, partition_by)
+                self._create(table, path, schema_df, {**own, **all_props}, partitioning)
             else:
                 self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{path}'")
                 self.set_properties(table, all_props)
         else:
-            self._create(table, path, schema_df, all_props, list(partition_by))
+            self._create(table, path, schema_df, all_props, partitioning)
         self.spark.catalog.refreshTable(ident)
         return version
 
@@ -190,7 +207,7 @@ class TableStore:
         Each partition is repointed by itself, so other partitions are never
         rewritten; a reader may see some touched partitions before the rest.
         """
-        (col,) = self.partition_columns(table)
+        col = self.partitioning(table).column
         ident = self.ident(table)
         files = self.spark.read.schema(self.spark.table(ident).schema).parquet(path).inputFiles()
         written = {f.split(f"/{col}=", 1)[1].split("/", 1)[0] for f in files}
@@ -221,19 +238,17 @@ class TableStore:
         *,
         props: dict[str, str] | None = None,
         max_records_per_file: int | None = None,
-        partition_by: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
     ) -> int:
         """Replace the contents (and schema) of ``table`` with ``df``.
 
         Safe when ``df`` reads ``table`` itself: the new files are complete
         before the table is repointed.
         """
-        if not partition_by and self.exists(table):
-            partition_by = self.partition_columns(table)
-        path = self.write_version(
-            table, df, max_records_per_file=max_records_per_file, partition_by=partition_by
-        )
-        return self.publish(table, path, df, props, partition_by)
+        if partitioning is None and self.exists(table):
+            partitioning = self.partitioning(table)
+        path = self.write_version(table, df, max_records_per_file=max_records_per_file, partitioning=partitioning)
+        return self.publish(table, path, df, props, partitioning)
 
     def append(self, table: str, df: DataFrame) -> int:
         """Add the rows of ``df`` to ``table`` as new files.
@@ -245,8 +260,10 @@ class TableStore:
         if not self.exists(table):
             return self.replace(table, df)
         rows = df.select(*self.read(table).columns)
-        if self.partition_columns(table):
+        p = self.partitioning(table)
+        if p is not None:
             catalog_order = self.spark.table(self.ident(table)).columns
+            rows = rows.withColumn(p.column, p.value()).hint("rebalance", p.column)
             rows.select(*catalog_order).write.insertInto(self.ident(table))
         else:
             rows.write.mode("append").format("parquet").save(self.location(table))
