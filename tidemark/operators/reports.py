@@ -1,9 +1,9 @@
 """Gold reports: trailing mean closes and the current price's distance from them.
 
-The means of every horizon come from one ``groupBy`` over the closes, each
-horizon a conditional aggregate, so the closes are scanned and shuffled once
-and partial aggregation runs before the shuffle: a symbol holding a large
-share of the rows reaches the reducers as one partial row per map task.
+The means of every horizon come from one ``groupBy`` over the recent closes,
+each horizon a conditional aggregate, with partial aggregation before the
+shuffle: a symbol holding a large share of the rows reaches the reducers as
+one partial row per map task.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ def trailing_means(
     horizons: Sequence[int] = DEFAULT_HORIZONS,
     *,
     key: str = "symbol",
+    recent: DataFrame | None = None,
 ) -> DataFrame:
     """Per symbol, the mean of the non-null prices dated on or after
     ``as_of`` minus N calendar days, for each N in ``horizons``.
@@ -41,14 +42,25 @@ def trailing_means(
     ``as_of`` count. Means are exact and rounded half away from zero to cents;
     NULL when nothing qualifies. Every symbol of ``closes`` appears, also one
     with only older rows. ``closes`` has columns ``symbol, date, price``.
+
+    Only rows inside the longest window are aggregated (the date filter
+    reaches the Parquet scan and skips older row groups or partitions); the
+    full symbol list comes from a scan of the symbol column alone. Both sides
+    are aggregated by symbol, so their join needs no further shuffle.
+    ``recent``, when given, is the same closes already restricted to the
+    longest window by the caller (for example by partition pruning).
     """
     day = _as_date(as_of)
     p = exact_price("price")
+    start = F.date_sub(day, max(horizons))
+    recent = (closes if recent is None else recent).filter(F.col("date") >= start)
     aggs = []
     for n in horizons:
         inside = F.col("date") >= F.date_sub(day, n)
         aggs += [F.sum(F.when(inside, p)).alias(f"__s{n}"), F.count(F.when(inside, p)).alias(f"__n{n}")]
-    out = closes.groupBy(key).agg(*aggs)
+    sums = recent.groupBy(key).agg(*aggs)
+    symbols = closes.select(key).distinct()
+    out = symbols.join(sums, key, "left")
     return out.select(
         key, *[rounded_mean_of(F.col(f"__s{n}"), F.col(f"__n{n}")).alias(f"mean_{n}d") for n in horizons]
     )

@@ -24,10 +24,16 @@ def rebuild(
     prices: DataFrame,
     as_of,
     horizons: Sequence[int] = DEFAULT_HORIZONS,
+    *,
+    recent_closes: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace ``gold.means`` and ``gold.deviations``; return the deviations by symbol."""
+    """Replace ``gold.means`` and ``gold.deviations``; return the deviations by symbol.
+
+    ``recent_closes`` may hold the closes of the longest window only, read
+    with partition pruning; ``closes`` then only supplies the symbol list.
+    """
     store = lh.gold
-    commit(lh, store, MEANS, trailing_means(closes, as_of, horizons))
+    commit(lh, store, MEANS, trailing_means(closes, as_of, horizons, recent=recent_closes))
     report = deviations(store.read(MEANS), prices, ordered=False)
     commit(lh, store, DEVIATIONS, report)
     return store.read(DEVIATIONS).orderBy("symbol")

@@ -38,7 +38,7 @@ from tidemark.schemas import (
 )
 from tidemark.sinks.tables import CHANGE_LOG, VERSION
 from tidemark.sources.fetch import fetch_responses
-from tidemark.sources.responses import accepted_quotes, classify, distinct_responses, flatten_bars, rejects
+from tidemark.sources.responses import accepted_quotes, classify, flatten_bars, rejects
 
 QUOTES = "quotes"
 BARS = "bars"
@@ -47,8 +47,13 @@ QUARANTINE = "quarantine"
 
 def parse_batch(responses: DataFrame) -> DataFrame:
     """Classify and parse a batch of responses once, materialised in the
-    checkpoint folder so that quotes, bars and rejects reuse one parse."""
-    classified = classify(distinct_responses(responses)).drop("body")
+    checkpoint folder so that quotes, bars and rejects reuse one parse.
+
+    Stored retries (identical copies) are not removed here: they cannot
+    change which response is last or which bar is first, and skipping the
+    dedupe saves a shuffle of every raw body. Rejects are deduplicated.
+    """
+    classified = classify(responses).drop("body")
     return classified.checkpoint(eager=True)
 
 

@@ -12,8 +12,12 @@ published) before the next starts, so no layer reads a half-written one.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 
+from tidemark.operators.reports import DEFAULT_HORIZONS
+
 from tidemark.operators.refine import load_model, run_model
 from tidemark.plans import gold, landing, replicate
 from tidemark.plans.lakehouse import Lakehouse
@@ -65,7 +69,9 @@ def standardize_to_silver(
 def refresh_silver_and_gold(lh: Lakehouse, as_of) -> DataFrame:
     for bronze_table, silver_table, model, keys, parts in SILVER_TABLES:
         standardize_to_silver(lh, bronze_table, silver_table, model, keys, parts)
-    return gold.rebuild(lh, lh.silver.read("closes"), lh.silver.read("prices"), as_of)
+    day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    recent = lh.silver.read_since("closes", day - dt.timedelta(days=max(DEFAULT_HORIZONS)))
+    return gold.rebuild(lh, lh.silver.read("closes"), lh.silver.read("prices"), day, recent_closes=recent)
 
 
 def daily_refresh(lh: Lakehouse, responses: DataFrame, as_of) -> DataFrame:

@@ -18,7 +18,7 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,6 +105,17 @@ class TableStore:
         df = self.spark.table(self.ident(table)).filter(F.col(p.column).cast("string").isin(list(values)))
         return df.select(*self.properties(table)[COLUMNS].split(","))
 
+    def read_since(self, table: str, day) -> DataFrame:
+        """Rows whose partitioning date is on or after ``day`` (a date column
+        or value); whole older partitions are pruned before any file is read."""
+        p = self.partitioning(table)
+        df = self.spark.table(self.ident(table))
+        day_col = day if isinstance(day, Column) else F.lit(day).cast("date")
+        if p is not None:
+            df = df.filter(F.col(p.column) >= p.value(day_col)).filter(F.col(p.source) >= day_col)
+        order = self.properties(table).get(COLUMNS)
+        return df.select(*order.split(",")) if order else df
+
     def partitions(self, table: str) -> set[str]:
         """Values of the partition column that the table holds."""
         rows = self.spark.sql(f"SHOW PARTITIONS {self.ident(table)}").collect()

@@ -81,7 +81,10 @@ def classify(responses: DataFrame) -> DataFrame:
     parsed = F.from_json(
         "body", BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     )
-    df = responses.withColumn("__j", parsed)
+    # Generating the parsed body (one row per response) keeps later filters
+    # on it above the parse, so the optimizer cannot copy the parse into
+    # each condition that reads it: every body is parsed exactly once.
+    df = responses.select("*", F.explode(F.array(parsed)).alias("__j"))
     j = F.col("__j")
     results = j["results"]
     # The body may fail the declared schema in part (a field of the wrong
@@ -116,13 +119,15 @@ def accepted_quotes(classified: DataFrame) -> DataFrame:
 
 
 def rejects(classified: DataFrame) -> DataFrame:
-    """The rejected responses with the first reason each fails."""
-    return classified.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    """The rejected responses with the first reason each fails, one row per
+    response_id (stored retries are identical copies)."""
+    return classified.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).distinct()
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per response_id: stored retries are identical copies."""
-    return responses.dropDuplicates(["response_id"])
+    """One row per response_id: stored retries are identical copies, so a
+    hash-aggregated ``distinct`` (combined map-side) removes them."""
+    return responses.distinct()
 
 
 def parse_quote_payloads(responses: DataFrame) -> DataFrame:
