@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import changes as cdc
 from tidemark.operators.keyed import insert_missing, latest, newest_first, oldest_first, update_where, upsert
-from tidemark.operators import refine
+from tidemark.operators import refine, reports
 from tidemark.operators.refine import closes, enrich, load_model, prices, transform_changes
 from tidemark.operators.reports import month_ends, trailing_means, trailing_means_at
 from tidemark.plans import gold, landing, pipeline, replicate
@@ -378,6 +378,18 @@ def deviations_with_listings(spark: SparkSession, folder: str, as_of: dt.date =
     return enrich(report, listed, ["symbol"], ["short_name", "sector", "currency"]).orderBy("symbol")
 
 
+def stale_symbols(spark: SparkSession, folder: str, as_of: dt.date = GOLD_AS_OF, max_age_days: int = 10) -> DataFrame:
+    """Listed symbols without a close in the ``max_age_days`` before ``as_of``."""
+    return reports.stale_symbols(
+        read_table(spark, folder, "listings"), closes(read_table(spark, folder, "bronze_bars")), as_of, max_age_days
+    ).orderBy("symbol")
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected responses per UTC request day and reason."""
+    return resp.rejects_by_day(read_table(spark, folder, "responses"))
+
+
 # -- whole runs ------------------------------------------------------------------
 
 

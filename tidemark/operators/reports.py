@@ -138,3 +138,24 @@ def trailing_means_at(
         key,
         *[rounded_mean_of(F.col(f"__s{n}"), F.col(f"__n{n}")).alias(f"mean_{n}d") for n in horizons],
     )
+
+
+def stale_symbols(listings: DataFrame, closes: DataFrame, as_of, max_age_days: int) -> DataFrame:
+    """Listed symbols whose newest non-null close is more than ``max_age_days``
+    calendar days before ``as_of``, or that have none; with the date of that
+    close and its age in days (NULL when there is none).
+
+    The newest close per symbol is one partial aggregate over the closes;
+    the listings (one row per symbol) are joined to that small result.
+    """
+    day = _as_date(as_of)
+    newest = (
+        closes.filter(F.col("price").isNotNull() & (F.col("date") <= day))
+        .groupBy("symbol")
+        .agg(F.max("date").alias("last_close_date"))
+    )
+    out = listings.select("symbol").join(newest, "symbol", "left")
+    age = F.datediff(day, F.col("last_close_date"))
+    return out.filter(F.col("last_close_date").isNull() | (age > max_age_days)).select(
+        "symbol", "last_close_date", age.alias("days_since_close")
+    )

@@ -17,11 +17,6 @@ BAR_PARTITIONING = Partitioning("date", "month")
 
 QUOTE_COLUMNS = ["symbol", "name", "currency", "price", "range_52w", "quoted_at"]
 BAR_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume"]
-BAR_DELIVERY_COLUMNS = BAR_COLUMNS + ["fetched_at"]
-PRICE_COLUMNS = ["symbol", "price", "date", "time"]
-CLOSE_COLUMNS = ["symbol", "date", "price"]
-MEAN_COLUMNS = ["symbol", "mean_90d", "mean_30d", "mean_7d"]
-DEVIATION_COLUMNS = ["symbol", "price", "pct_7d", "pct_30d", "pct_90d"]
 
 # Change metadata, under the names of the Delta Lake change data feed so a
 # real change feed can be passed in unchanged.
@@ -35,29 +30,6 @@ PREIMAGE = "update_preimage"
 POSTIMAGE = "update_postimage"
 DELETE = "delete"
 
-QUOTES = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("currency", T.StringType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("range_52w", T.StringType()),
-        T.StructField("quoted_at", T.TimestampType()),
-    ]
-)
-
-BARS = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("open", T.DoubleType()),
-        T.StructField("high", T.DoubleType()),
-        T.StructField("low", T.DoubleType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("volume", T.LongType()),
-    ]
-)
-
 RESPONSES = T.StructType(
     [
         T.StructField("response_id", T.LongType()),
@@ -67,26 +39,3 @@ RESPONSES = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
-
-# A parsed daily bar as it sits inside a quote row.
-PARSED_BAR = T.StructType(
-    [
-        T.StructField("date", T.LongType()),
-        T.StructField("open", T.DoubleType()),
-        T.StructField("high", T.DoubleType()),
-        T.StructField("low", T.DoubleType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("volume", T.LongType()),
-    ]
-)
-
-
-def with_change_metadata(schema: T.StructType) -> T.StructType:
-    return T.StructType(
-        list(schema.fields)
-        + [
-            T.StructField(CHANGE_TYPE, T.StringType()),
-            T.StructField(COMMIT_VERSION, T.LongType()),
-            T.StructField(COMMIT_TIMESTAMP, T.TimestampType()),
-        ]
-    )

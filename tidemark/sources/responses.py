@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.time import epoch_seconds_to_date, parse_instant
+from tidemark.functions.time import epoch_seconds_to_date, instant_date, parse_instant
 
 _CORRUPT = "_corrupt_record"
 
@@ -195,3 +195,14 @@ def read_response_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
     good = raw.filter(~bad).drop(_CORRUPT)
     unreadable = raw.filter(bad).select(F.col(_CORRUPT).alias("line"))
     return good, unreadable
+
+
+def rejects_by_day(responses: DataFrame) -> DataFrame:
+    """Rejected responses per UTC request date and reason, to watch the
+    health of the quote API over time."""
+    bad = quarantine(responses)
+    return (
+        bad.groupBy(instant_date("requested_at").alias("day"), "reason")
+        .agg(F.count(F.lit(1)).alias("responses"))
+        .orderBy("day", "reason")
+    )

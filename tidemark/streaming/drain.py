@@ -7,8 +7,8 @@ awaited so that its errors surface in the caller and a later layer never
 reads a table before the earlier one finished.
 
 The batch function may run twice for one batch id (a failure after the
-table write but before the checkpoint commit). Callers make it idempotent;
-:func:`idempotent_batches` does so with a marker kept on the target table.
+table write but before the checkpoint commit). Callers make it idempotent
+by recording the batch id on the target together with their write.
 """
 
 from __future__ import annotations
@@ -58,21 +58,3 @@ def drain(stream: DataFrame, batch_fn: BatchFn, checkpoint: str, *, name: str |
     if error is not None:
         raise RuntimeError(f"stream {name or query.id} failed") from error
     return query
-
-
-def idempotent_batches(
-    applied: Callable[[], int],
-    apply: Callable[[DataFrame, int], None],
-) -> BatchFn:
-    """Wrap ``apply`` so that a batch id at or below ``applied()`` is skipped.
-
-    ``applied`` returns the last batch id recorded on the target; ``apply``
-    must record its batch id together with its write.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= applied():
-            return
-        apply(batch, batch_id)
-
-    return run
