@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import as_list, rows_equal
@@ -168,7 +168,9 @@ def diff(before: DataFrame, after: DataFrame, keys: str | Sequence[str]) -> Data
       equals NULL); otherwise one update_preimage per distinct before row
       that differs and one update_postimage with the after values.
 
-    One full outer join on the keys; the per-key flag reuses its partitioning.
+    One full outer join on the keys, then one window per key (the key's
+    distinct before rows, a handful) decides whether the key changed and
+    which joined row carries its postimage; each input is read once.
     """
     k = as_list(keys)
     cols = before.columns
@@ -178,38 +180,25 @@ def diff(before: DataFrame, after: DataFrame, keys: str | Sequence[str]) -> Data
     )
     a = after.select(*cols).select(*[F.col(c).alias(f"__a_{c}") for c in cols], F.lit(True).alias("__in_a"))
     cond = [F.col(f"__b_{c}") == F.col(f"__a_{c}") for c in k]
-    j = b.join(a, cond, "full_outer")
-    in_b = F.col("__in_b").isNotNull()
-    in_a = F.col("__in_a").isNotNull()
+    has_b = F.col("__in_b").isNotNull()
+    has_a = F.col("__in_a").isNotNull()
     same = rows_equal([F.col(f"__b_{c}") for c in payload], [F.col(f"__a_{c}") for c in payload])
-    j = j.select(
-        *[F.coalesce(F.col(f"__b_{c}"), F.col(f"__a_{c}")).alias(f"__k_{c}") for c in k],
-        *[F.col(f"__b_{c}") for c in cols],
-        *[F.col(f"__a_{c}") for c in cols],
-        in_b.alias("__has_b"),
-        in_a.alias("__has_a"),
-        (in_b & in_a & ~same).alias("__differs"),
-    )
+    differs = has_b & has_a & ~same
+    key_cols = [F.coalesce(F.col(f"__b_{c}"), F.col(f"__a_{c}")) for c in k]
+    w = Window.partitionBy(*key_cols)
+    first_row = F.row_number().over(w.orderBy(*[F.col(f"__b_{c}").asc_nulls_first() for c in payload])) == 1
+    changed = F.max(differs.cast("int")).over(w) == 1
 
     def image(prefix: str, kind: str, when: Column) -> Column:
         return F.when(when, F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in cols], F.lit(kind).alias(CHANGE_TYPE)))
 
-    row_images = j.select(
-        F.explode(
-            F.filter(
-                F.array(
-                    image("__a_", INSERT, ~F.col("__has_b")),
-                    image("__b_", DELETE, ~F.col("__has_a")),
-                    image("__b_", PREIMAGE, F.col("__differs")),
-                ),
-                lambda x: x.isNotNull(),
-            )
-        ).alias("__c")
-    ).select("__c.*")
-    changed = j.groupBy(*[f"__k_{c}" for c in k]).agg(F.bool_or("__differs").alias("__changed"))
-    post = (
-        changed.filter("__changed")
-        .join(a, [F.col(f"__k_{c}") == F.col(f"__a_{c}") for c in k], "inner")
-        .select(*[F.col(f"__a_{c}").alias(c) for c in cols], F.lit(POSTIMAGE).alias(CHANGE_TYPE))
+    flagged = b.join(a, cond, "full_outer").select(
+        "*", differs.alias("__differs"), (changed & first_row).alias("__post")
+    )
+    images = F.array(
+        image("__a_", INSERT, ~has_b),
+        image("__b_", DELETE, ~has_a),
+        image("__b_", PREIMAGE, F.col("__differs")),
+        image("__a_", POSTIMAGE, has_a & has_b & F.col("__post")),
     )
-    return row_images.unionByName(post)
+    return flagged.select(F.explode(F.filter(images, lambda x: x.isNotNull())).alias("__c")).select("__c.*")

@@ -94,7 +94,8 @@ def land_bars(lh: Lakehouse, parsed: DataFrame, *, tz: str = "UTC", table: str =
             partitioning=BAR_PARTITIONING,
         )
     else:
-        append_logged(lh, store, table, insert_missing(store.read(table), source, BAR_KEYS))
+        stored = store.read_touched(table, source)
+        append_logged(lh, store, table, insert_missing(stored, source, BAR_KEYS))
     return store.read(table)
 
 

@@ -116,6 +116,16 @@ class TableStore:
         order = self.properties(table).get(COLUMNS)
         return df.select(*order.split(",")) if order else df
 
+    def read_touched(self, table: str, rows: DataFrame) -> DataFrame:
+        """The table's rows in the partitions that ``rows`` fall into (all
+        rows when unpartitioned): what a keyed merge of ``rows`` can meet.
+        Only the distinct partition values reach the driver."""
+        p = self.partitioning(table)
+        if p is None:
+            return self.read(table)
+        values = rows.select(p.value().cast("string")).distinct().collect()
+        return self.read_partitions(table, sorted(r[0] for r in values if r[0] is not None))
+
     def partitions(self, table: str) -> set[str]:
         """Values of the partition column that the table holds."""
         rows = self.spark.sql(f"SHOW PARTITIONS {self.ident(table)}").collect()
