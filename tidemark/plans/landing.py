@@ -100,11 +100,15 @@ def land_bars(lh: Lakehouse, parsed: DataFrame, *, tz: str = "UTC", table: str =
 
 
 def quarantine(lh: Lakehouse, parsed: DataFrame) -> DataFrame:
-    """Append this batch's rejected responses to ``landing.quarantine``."""
+    """Add this batch's rejected responses to ``landing.quarantine``.
+
+    Keyed on response_id and insert-only, so running a batch again (a retry,
+    or a day landed twice) adds nothing twice.
+    """
     store = lh.landing
     rows = rejects(parsed)
     if store.exists(QUARANTINE):
-        store.append(QUARANTINE, rows)
+        store.append(QUARANTINE, insert_missing(store.read(QUARANTINE), rows, ["response_id"]))
     else:
         store.replace(QUARANTINE, rows)
     return store.read(QUARANTINE)

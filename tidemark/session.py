@@ -32,8 +32,13 @@ def shared_root(spark: SparkSession) -> str:
     and never invented: on a cluster it must be a shared file system.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if context is not None:
+        if not root:
+            root = context.getCheckpointDir()
+        elif not context.getCheckpointDir():
+            # Reliable DataFrame checkpoints go to the same shared folder.
+            context.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -42,5 +47,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None under Spark Connect."""
+    try:
+        return spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext
+        return None
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]

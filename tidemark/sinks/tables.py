@@ -18,6 +18,7 @@ import re
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -354,7 +355,7 @@ class ChangeLog:
         try:
             self.spark.read.parquet(self.path).schema
             return True
-        except Exception:  # no commit written yet
+        except AnalysisException:  # no commit written yet
             return False
 
     def read(self) -> DataFrame:

@@ -65,7 +65,7 @@ def fetch_responses(symbols: DataFrame, fetcher: Fetcher, *, partitions: int | N
     ``response_id`` is a hash of the symbol and request time; ``requested_at``
     is when the task sent the request.
     """
-    n = partitions or max(1, symbols.sparkSession.sparkContext.defaultParallelism)
+    n = partitions or int(symbols.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
