@@ -38,3 +38,8 @@ def rows_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:
 def payload_columns(df: DataFrame, exclude: Iterable[str]) -> list[str]:
     skip = set(exclude)
     return [c for c in df.columns if c not in skip]
+
+
+def trim_space(c: ColumnOrName) -> Column:
+    """Text without white space (spaces, tabs, line breaks) at either end."""
+    return F.regexp_replace(to_col(c), r"^\s+|\s+$", "")

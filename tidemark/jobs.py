@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import changes as cdc
 from tidemark.operators.keyed import insert_missing, latest, newest_first, oldest_first, update_where, upsert
+from tidemark.functions.columns import trim_space
 from tidemark.operators import refine, reports
 from tidemark.operators.refine import closes, enrich, load_model, prices, transform_changes
 from tidemark.operators.reports import month_ends, trailing_means, trailing_means_at
@@ -179,7 +180,11 @@ def capture_quote_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_quote_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return resp.parse_quote_payloads(read_table(spark, folder, "responses"))
+    """Typed quote rows of the accepted responses; rejects go to quarantine."""
+    lh = _lh(spark)
+    parsed_all = landing.parse_batch(resp.distinct_responses(read_table(spark, folder, "responses")))
+    landing.quarantine(lh, parsed_all)
+    return resp.accepted_quotes(parsed_all).select(*resp.PARSED_COLUMNS)
 
 
 def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,7 +376,7 @@ def deviations_with_listings(spark: SparkSession, folder: str, as_of: dt.date =
     report = gold_price_deviations(spark, folder, as_of)
     listed = read_table(spark, folder, "listings").select(
         "symbol",
-        F.trim("short_name").alias("short_name"),
+        trim_space("short_name").alias("short_name"),
         "sector",
         F.upper("currency").alias("currency"),
     )

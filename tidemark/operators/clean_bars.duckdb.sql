@@ -1,7 +1,7 @@
 -- Bar deliveries with symbols trimmed and upper-cased, identical rows once,
 -- and the first failing validation rule as reason.
 WITH c AS (
-    SELECT DISTINCT upper(trim(symbol)) AS symbol, date, open, high, low, close, volume, fetched_at FROM bars
+    SELECT DISTINCT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS symbol, date, open, high, low, close, volume, fetched_at FROM bars
 )
 SELECT *,
        CASE WHEN close IS NULL THEN 'no_close'

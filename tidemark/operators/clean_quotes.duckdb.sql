@@ -1,7 +1,7 @@
 -- Landing quotes with symbol and currency trimmed and upper-cased, name
 -- trimmed, identical rows once, and the first failing rule as reason.
 WITH c AS (
-    SELECT DISTINCT upper(trim(symbol)) AS symbol, trim(name) AS name, upper(trim(currency)) AS currency,
+    SELECT DISTINCT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS symbol, regexp_replace(name, '^\s+|\s+$', '', 'g') AS name, upper(regexp_replace(currency, '^\s+|\s+$', '', 'g')) AS currency,
            price, range_52w, quoted_at
     FROM quotes
 )

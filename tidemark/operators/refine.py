@@ -14,6 +14,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import trim_space
 from tidemark.schemas import CHANGE_METADATA, CHANGE_TYPE, PREIMAGE
 
 
@@ -67,7 +68,7 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     larger) and ``bad_volume`` (negative).
     """
     cols = bars.columns
-    cleaned = bars.select(*[F.upper(F.trim("symbol")).alias("symbol") if c == "symbol" else F.col(c) for c in cols])
+    cleaned = bars.select(*[F.upper(trim_space("symbol")).alias("symbol") if c == "symbol" else F.col(c) for c in cols])
     o, h, lo, c, v = (F.col(x) for x in ("open", "high", "low", "close", "volume"))
     ohl = o.isNotNull() & h.isNotNull() & lo.isNotNull()
     rules = [
@@ -84,9 +85,9 @@ def clean_quotes(quotes: DataFrame) -> DataFrame:
     kept), drop identical rows, and flag failing rows with ``reason``:
     ``no_price``, ``bad_price`` (zero or negative), ``no_time``."""
     std = {
-        "symbol": F.upper(F.trim("symbol")),
-        "currency": F.upper(F.trim("currency")),
-        "name": F.trim("name"),
+        "symbol": F.upper(trim_space("symbol")),
+        "currency": F.upper(trim_space("currency")),
+        "name": trim_space("name"),
     }
     cleaned = quotes.select(*[std[c].alias(c) if c in std else F.col(c) for c in quotes.columns])
     p, t = F.col("price"), F.col("quoted_at")
