@@ -1,6 +1,6 @@
 """Column expressions: time zones, exact decimal rounding and column helpers."""
 
-from tidemark.functions.columns import all_of, any_of, as_list, rows_equal, to_col
+from tidemark.functions.columns import all_of, as_list, rows_equal, to_col, trim_space
 from tidemark.functions.numeric import (
     cents_to_double,
     exact_price,
@@ -21,7 +21,6 @@ from tidemark.functions.time import (
 
 __all__ = [
     "all_of",
-    "any_of",
     "as_list",
     "cents_to_double",
     "epoch_seconds_to_date",
@@ -37,5 +36,6 @@ __all__ = [
     "rows_equal",
     "time_of_day",
     "to_col",
+    "trim_space",
     "wall_clock",
 ]
