@@ -1,4 +1,4 @@
-"""Every job with reference SQL beside its code matches it on real and odd tables.
+"""Every job with expected-result SQL beside its code matches it on real and odd tables.
 
 The SQL runs in DuckDB over the same Parquet files; rows are compared as
 multisets.

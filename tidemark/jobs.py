@@ -101,11 +101,11 @@ def bronze_bars_sync(spark: SparkSession, folder: str) -> DataFrame:
     return _bronze_sync(spark, folder, "bars", BAR_KEYS)
 
 
-def bronze_quotes_sync_reference_mode(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_quotes_sync_ignoring_existing_inserts(spark: SparkSession, folder: str) -> DataFrame:
     return _bronze_sync(spark, folder, "quotes", QUOTE_KEYS, mode="ignore")
 
 
-def bronze_bars_sync_reference_mode(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_bars_sync_ignoring_existing_inserts(spark: SparkSession, folder: str) -> DataFrame:
     return _bronze_sync(spark, folder, "bars", BAR_KEYS, mode="ignore")
 
 
