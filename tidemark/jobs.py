@@ -390,6 +390,11 @@ def stale_symbols(spark: SparkSession, folder: str, as_of: dt.date = GOLD_AS_OF,
     ).orderBy("symbol")
 
 
+def range_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bronze quote's price as a percentage of its 52-week range."""
+    return reports.range_position(read_table(spark, folder, "bronze_quotes"))
+
+
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected responses per UTC request day and reason."""
     return resp.rejects_by_day(read_table(spark, folder, "responses"))

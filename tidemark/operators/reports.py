@@ -14,7 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import exact_price, percent_deviation, rounded_mean_of
+from tidemark.functions.numeric import (
+    cents_to_double,
+    exact_price,
+    percent_deviation,
+    round_div_half_away,
+    rounded_mean_of,
+)
 
 DEFAULT_HORIZONS = (90, 30, 7)
 
@@ -159,3 +165,26 @@ def stale_symbols(listings: DataFrame, closes: DataFrame, as_of, max_age_days: i
     return out.filter(F.col("last_close_date").isNull() | (age > max_age_days)).select(
         "symbol", "last_close_date", age.alias("days_since_close")
     )
+
+
+def range_position(quotes: DataFrame) -> DataFrame:
+    """Where each quote's price sits inside its 52-week range ``"lo - hi"``:
+    ``(price - lo) / (hi - lo) * 100``, exact and rounded half away from zero
+    to 2 places. Low, high and position are NULL when the range text does not
+    parse as two numbers; the position is NULL for a NULL price or an empty
+    range (``hi = lo``). Row-wise: no shuffle.
+    """
+    parts = F.split(F.col("range_52w"), r"\s+-\s+", 2)
+    lo = F.trim(parts.getItem(0)).try_cast("decimal(18,6)")
+    hi = F.trim(parts.getItem(1)).try_cast("decimal(18,6)")
+    p_micros = (exact_price("price") * 1_000_000).cast("decimal(38,0)")
+    lo_micros = (lo * 1_000_000).cast("decimal(38,0)")
+    hi_micros = (hi * 1_000_000).cast("decimal(38,0)")
+    hundredths = round_div_half_away((p_micros - lo_micros) * 10_000, hi_micros - lo_micros)
+    return quotes.select(
+        "symbol",
+        "price",
+        lo.cast("double").alias("low_52w"),
+        hi.cast("double").alias("high_52w"),
+        cents_to_double(hundredths).alias("pct_of_range"),
+    )

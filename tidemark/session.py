@@ -6,21 +6,22 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on. Adaptive execution re-plans joins and coalesces
-# shuffle partitions at run time and splits skewed join partitions (one
-# symbol can hold a large share of all rows).
-RECOMMENDED_CONF = {
+# Settings the jobs rely on (Spark's defaults, checked rather than assumed):
+# adaptive execution re-plans joins from measured sizes, coalesces small
+# shuffle partitions, splits skewed join partitions (one symbol can hold a
+# large share of all rows) and balances files of partitioned writes.
+REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings above to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
+    """Turn the settings above on where a session has turned them off."""
+    for key, value in REQUIRED_CONF.items():
+        if spark.conf.get(key, value).lower() != value:
+            spark.conf.set(key, value)
     return spark
 
 
