@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import pytest
 
-from tidemark.jobs import earliest_deliveries, latest_quotes
 from tidemark.operators.changes import apply_changes, diff, history, latest_change
-from tidemark.operators.landing import first_bar_per_day, last_quote_per_symbol
-from tidemark.operators.refine import clean_bars, closes, enrich, prices, transform_changes, load_model
+from tidemark.operators.landing import (
+    earliest_delivery_per_day,
+    first_bar_per_day,
+    last_quote_per_symbol,
+    newest_quote_per_symbol,
+)
+from tidemark.operators.refine import clean_bars, closes, enrich, load_model, prices, transform_changes
 from tidemark.operators.reports import deviations, month_ends, stale_symbols, trailing_means, trailing_means_at
 from tidemark.sources.responses import accepted_quotes, classify, flatten_bars, parse_quote_payloads
 from tidemark.sources.tables import read_table
@@ -32,7 +36,7 @@ def plans(spark, d):
         "apply_changes_ignore": apply_changes(t("bronze_quotes"), t("quote_changes"), ["symbol"], on_existing_insert="ignore"),
         "latest_change": latest_change(t("quote_changes"), ["symbol"]),
         "history": history(t("bar_changes"), ["symbol", "date"]),
-        "diff": diff(t("bronze_quotes"), latest_quotes(t("quotes")), ["symbol"]),
+        "diff": diff(t("bronze_quotes"), newest_quote_per_symbol(t("quotes")), ["symbol"]),
         "trailing_means": means,
         "deviations": deviations(means, prices(t("bronze_quotes"))),
         "month_ends": trailing_means_at(bars_closes, month_ends(2024)),
@@ -40,7 +44,7 @@ def plans(spark, d):
         "parse": parse_quote_payloads(t("responses")),
         "land_quotes": last_quote_per_symbol(parsed),
         "land_bars": first_bar_per_day(flatten_bars(parsed)),
-        "earliest": earliest_deliveries(t("bars")),
+        "earliest": earliest_delivery_per_day(t("bars")),
         "clean": clean_bars(t("bars")),
         "enrich": enrich(bars_closes, t("listings"), ["symbol"], ["sector", "currency"]),
         "transform": transform_changes(t("quote_changes"), load_model("prices")),

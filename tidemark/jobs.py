@@ -16,17 +16,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import changes as cdc
-from tidemark.operators.keyed import insert_missing, latest, newest_first, oldest_first, update_where, upsert
 from tidemark.functions.columns import trim_space
+from tidemark.operators import changes as cdc
 from tidemark.operators import refine, reports
+from tidemark.operators.keyed import insert_missing, latest, newest_first, update_where, upsert
+from tidemark.operators.landing import earliest_delivery_per_day, newest_quote_per_symbol
 from tidemark.operators.refine import closes, enrich, load_model, prices, transform_changes
 from tidemark.operators.reports import month_ends, trailing_means, trailing_means_at
 from tidemark.plans import gold, landing, pipeline, replicate
 from tidemark.plans.commits import append_logged, commit
 from tidemark.plans.lakehouse import Lakehouse
 from tidemark.schemas import (
-    BAR_COLUMNS,
     BAR_KEYS,
     BAR_PARTITIONING,
     CHANGE_TYPE,
@@ -59,28 +59,17 @@ def _changes_path(folder: str, name: str) -> str:
     return single_file_glob(table_path(folder, name))
 
 
-def latest_quotes(quotes: DataFrame) -> DataFrame:
-    """Newest observation per symbol: greatest quoted_at, then price, name,
-    currency and range; NULL below every value."""
-    return latest(quotes, QUOTE_KEYS, newest_first("quoted_at", "price", "name", "currency", "range_52w"))
-
-
-def earliest_deliveries(bars: DataFrame) -> DataFrame:
-    """First delivery per (symbol, date): earliest fetched_at, then smallest
-    close, open, high, low, volume (NULL last); fetched_at dropped."""
-    order = oldest_first("fetched_at", "close", "open", "high", "low", "volume")
-    return latest(bars, BAR_KEYS, order).select(*BAR_COLUMNS)
-
-
 # -- bronze ------------------------------------------------------------------
 
 
 def bronze_quotes_initial_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze quote job, first run: copy the landing quotes in full (a multiset copy) and start a fresh stream position."""
     lh = _lh(spark)
     return replicate.full_load(lh, lh.bronze, "quotes", read_table(spark, folder, "quotes"))
 
 
 def bronze_bars_initial_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze bar job, first run: copy every landing bar delivery, partitioned by month, with a fresh stream position."""
     lh = _lh(spark)
     return replicate.full_load(lh, lh.bronze, "bars", read_table(spark, folder, "bars"), partitioning=BAR_PARTITIONING)
 
@@ -94,22 +83,27 @@ def _bronze_sync(spark, folder, table, keys, mode="overwrite") -> DataFrame:
 
 
 def bronze_quotes_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze quote job, later runs: stream the quote change log into the bronze quotes seeded from ``bronze_quotes``; the latest change per symbol decides."""
     return _bronze_sync(spark, folder, "quotes", QUOTE_KEYS)
 
 
 def bronze_bars_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze bar job, later runs: stream the bar change log into the bronze bars seeded from ``bronze_bars``; the latest change per (symbol, date) decides."""
     return _bronze_sync(spark, folder, "bars", BAR_KEYS)
 
 
 def bronze_quotes_sync_ignoring_existing_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    """The quote sync with the insert rule of a ``whenNotMatchedInsert`` merge: an insert for a symbol the table holds is ignored."""
     return _bronze_sync(spark, folder, "quotes", QUOTE_KEYS, mode="ignore")
 
 
 def bronze_bars_sync_ignoring_existing_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    """The bar sync with the insert rule of a ``whenNotMatchedInsert`` merge: an insert for a key the table holds is ignored."""
     return _bronze_sync(spark, folder, "bars", BAR_KEYS, mode="ignore")
 
 
 def replay_bar_changes_in_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Catch the bronze bars up on the bar change log one commit month at a time, in order."""
     lh = _lh(spark)
     replicate.full_load(lh, lh.bronze, "bars", read_table(spark, folder, "bronze_bars"), partitioning=BAR_PARTITIONING)
     return replicate.replay_in_batches(
@@ -121,40 +115,49 @@ def replay_bar_changes_in_batches(spark: SparkSession, folder: str) -> DataFrame
 
 
 def latest_quote_change(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest effective change per symbol of the quote change log."""
     return cdc.latest_change(read_table(spark, folder, "quote_changes"), QUOTE_KEYS)
 
 
 def latest_bar_change(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest effective change per (symbol, date) of the bar change log."""
     return cdc.latest_change(read_table(spark, folder, "bar_changes"), BAR_KEYS)
 
 
 def quote_commit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per commit of the quote change log with row counts by change type."""
     return cdc.history(read_table(spark, folder, "quote_changes"))
 
 
 def bar_commit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per commit of the bar change log with row counts by change type and keys touched."""
     return cdc.history(read_table(spark, folder, "bar_changes"), BAR_KEYS)
 
 
 def transform_quote_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver prices model over the quote change log, change metadata kept."""
     return transform_changes(read_table(spark, folder, "quote_changes"), load_model("prices"))
 
 
 def transform_bar_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver closes model over the bar change log, change metadata kept."""
     return transform_changes(read_table(spark, folder, "bar_changes"), load_model("closes"))
 
 
 def quotes_snapshot_as_of(spark: SparkSession, folder: str, at: dt.datetime = QUOTES_AT) -> DataFrame:
+    """The quote table as it stood at ``at``, rebuilt from its change log alone."""
     log = read_table(spark, folder, "quote_changes")
     return cdc.snapshot(cdc.at_or_before(log, timestamp=at), QUOTE_KEYS)
 
 
 def bars_snapshot_as_of(spark: SparkSession, folder: str, at: dt.datetime = BARS_AT) -> DataFrame:
+    """The bar table as it stood at ``at``, rebuilt from its change log alone."""
     log = read_table(spark, folder, "bar_changes")
     return cdc.snapshot(cdc.at_or_before(log, timestamp=at), BAR_KEYS)
 
 
 def bars_snapshot_as_of_version(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
+    """The bar table right after commit ``version`` (default: the median commit), from its change log alone."""
     log = read_table(spark, folder, "bar_changes")
     if version is None:
         ts, version = cdc.median_commit(log)
@@ -170,7 +173,7 @@ def capture_quote_changes(spark: SparkSession, folder: str) -> DataFrame:
     store = lh.bronze
     replicate.full_load(lh, store, "quotes", read_table(spark, folder, "bronze_quotes"))
     before = store.read("quotes")
-    after = latest_quotes(read_table(spark, folder, "quotes"))
+    after = newest_quote_per_symbol(read_table(spark, folder, "quotes"))
     version = commit(lh, store, "quotes", after, log=True, changes=lambda w: cdc.diff(before, w, QUOTE_KEYS))
     log = lh.change_log(store, "quotes").read()
     return log.filter(F.col(COMMIT_VERSION) == version).select(*QUOTE_COLUMNS, CHANGE_TYPE)
@@ -188,33 +191,39 @@ def parse_quote_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored response that cannot be landed, with its first failing reason, kept in the quarantine table."""
     lh = _lh(spark)
     return landing.quarantine(lh, landing.parse_batch(read_table(spark, folder, "responses")))
 
 
 def latest_quote_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_quotes(read_table(spark, folder, "quotes"))
+    """The newest landing quote per symbol: the source side of the bronze quote upsert."""
+    return newest_quote_per_symbol(read_table(spark, folder, "quotes"))
 
 
 def land_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing job over all stored responses: the current-quote table, last response per symbol wins."""
     lh = _lh(spark)
     landing.land(lh, read_table(spark, folder, "responses"), bars=False)
     return lh.landing.read(landing.QUOTES)
 
 
 def land_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing job over all stored responses: the daily-bar table, first delivery per (symbol, date) wins."""
     lh = _lh(spark)
     landing.land(lh, read_table(spark, folder, "responses"), quotes=False)
     return lh.landing.read(landing.BARS)
 
 
 def bar_dates_in_exchange_zone(spark: SparkSession, folder: str, tz: str = EXCHANGE_TZ) -> DataFrame:
+    """The landing bar job with bar dates taken in the exchange's time zone ``tz``."""
     lh = _lh(spark)
     landing.land(lh, read_table(spark, folder, "responses"), quotes=False, tz=tz)
     return lh.landing.read(landing.BARS)
 
 
 def daily_landing_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing quote job run once per request day, computed in one pass; ends as one full landing."""
     lh = _lh(spark)
     return landing.land_quotes_daily(lh, read_table(spark, folder, "responses"))
 
@@ -223,11 +232,12 @@ def daily_landing_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the newest landing quote of each symbol into the bronze quotes and log the rows it changes."""
     lh = _lh(spark)
     store = lh.bronze
     replicate.full_load(lh, store, "quotes", read_table(spark, folder, "bronze_quotes"))
     before = store.read("quotes")
-    source = latest_quotes(read_table(spark, folder, "quotes"))
+    source = newest_quote_per_symbol(read_table(spark, folder, "quotes"))
     touched = before.join(source.select(*QUOTE_KEYS), QUOTE_KEYS, "left_semi")
     commit(
         lh,
@@ -241,11 +251,12 @@ def upsert_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_missing_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the earliest landing delivery of every (symbol, date) the bronze bars lack; log the inserts."""
     lh = _lh(spark)
     store = lh.bronze
     replicate.full_load(lh, store, "bars", read_table(spark, folder, "bronze_bars"), partitioning=BAR_PARTITIONING)
     store.set_properties("bars", {CHANGE_LOG: "true"})
-    source = earliest_deliveries(read_table(spark, folder, "bars"))
+    source = earliest_delivery_per_day(read_table(spark, folder, "bars"))
     append_logged(lh, store, "bars", insert_missing(store.read_touched("bars", source), source, BAR_KEYS))
     return store.read("bars")
 
@@ -272,6 +283,7 @@ def update_quote_price(spark: SparkSession, folder: str, symbol: str = "AFYYB3",
 
 
 def dedupe_bronze_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the bronze quotes keeping one newest row per symbol, replacing the table it reads."""
     lh = _lh(spark)
     store = lh.bronze
     replicate.full_load(lh, store, "quotes", read_table(spark, folder, "bronze_quotes"))
@@ -283,11 +295,13 @@ def dedupe_bronze_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sized_write_bars(spark: SparkSession, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Write the bar deliveries in files of at most ``rows_per_file`` rows."""
     lh = _lh(spark)
     return layout.sized_write(lh.bronze, "bar_deliveries", read_table(spark, folder, "bars"), rows_per_file)
 
 
 def cluster_bronze_bars(spark: SparkSession, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rewrite the bronze bars Z-ordered on symbol and date so filters on either skip files."""
     lh = _lh(spark)
     return layout.cluster_by(
         lh.bronze, "bars", read_table(spark, folder, "bronze_bars"), ["symbol", "date"], rows_per_file
@@ -298,31 +312,34 @@ def cluster_bronze_bars(spark: SparkSession, folder: str, rows_per_file: int = R
 
 
 def _clean(spark, folder, name, cleaner) -> DataFrame:
-    lh = _lh(spark)
-    flagged = cleaner(read_table(spark, folder, name))
-    store = lh.silver
-    path = store.write_version(f"{name}_checked", flagged)
-    checked = spark.read.parquet(path)
-    store.publish(f"{name}_checked", path, checked)
+    """Write the checked rows once, then split them into the clean table and
+    the quarantine, both read from the checked table."""
+    store = _lh(spark).silver
+    store.replace(f"{name}_checked", cleaner(read_table(spark, folder, name)))
+    checked = store.read(f"{name}_checked")
     store.replace(f"{name}_clean", checked.filter(F.col("reason").isNull()).drop("reason"))
     store.replace(f"{name}_quarantine", checked.filter(F.col("reason").isNotNull()))
-    return store.read(f"{name}_checked")
+    return checked
 
 
 def clean_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver cleaning of bar deliveries: standardized symbols, distinct rows, a reason for failing rows."""
     return _clean(spark, folder, "bars", refine.clean_bars)
 
 
 def clean_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver cleaning of landing quotes: standardized text, distinct rows, a reason for failing rows."""
     return _clean(spark, folder, "quotes", refine.clean_quotes)
 
 
 def silver_prices_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver prices job, first run: the prices model over the bronze quotes."""
     lh = _lh(spark)
     return replicate.full_load(lh, lh.silver, "prices", prices(read_table(spark, folder, "bronze_quotes")))
 
 
 def silver_closes_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver closes job, first run: the closes model over the bronze bars, partitioned by month."""
     lh = _lh(spark)
     return replicate.full_load(
         lh, lh.silver, "closes", closes(read_table(spark, folder, "bronze_bars")), partitioning=BAR_PARTITIONING
@@ -330,6 +347,7 @@ def silver_closes_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_prices_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver prices job, later runs: the quote change feed through the prices model, merged on symbol."""
     lh = _lh(spark)
     replicate.full_load(lh, lh.silver, "prices", prices(read_table(spark, folder, "bronze_quotes")))
     return replicate.sync(
@@ -338,6 +356,7 @@ def silver_prices_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_closes_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver closes job, later runs: the bar change feed through the closes model, merged on (symbol, date)."""
     lh = _lh(spark)
     replicate.full_load(
         lh, lh.silver, "closes", closes(read_table(spark, folder, "bronze_bars")), partitioning=BAR_PARTITIONING
@@ -348,6 +367,7 @@ def silver_closes_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_closes_with_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bronze close with the sector and currency of its listing."""
     bars = closes(read_table(spark, folder, "bronze_bars"))
     return enrich(bars, read_table(spark, folder, "listings"), ["symbol"], ["sector", "currency"])
 
@@ -356,12 +376,14 @@ def enrich_closes_with_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_trailing_means(spark: SparkSession, folder: str, as_of: dt.date = GOLD_AS_OF) -> DataFrame:
+    """Gold job: each symbol's 90, 30 and 7-day mean close as of ``as_of``, rebuilt in full."""
     lh = _lh(spark)
     commit(lh, lh.gold, gold.MEANS, trailing_means(closes(read_table(spark, folder, "bronze_bars")), as_of))
     return lh.gold.read(gold.MEANS).orderBy("symbol")
 
 
 def gold_price_deviations(spark: SparkSession, folder: str, as_of: dt.date = GOLD_AS_OF) -> DataFrame:
+    """Gold job (flagship): each price's percent distance from its symbol's 7, 30 and 90-day means."""
     lh = _lh(spark)
     bars = closes(read_table(spark, folder, "bronze_bars"))
     quotes = prices(read_table(spark, folder, "bronze_quotes"))
@@ -369,10 +391,12 @@ def gold_price_deviations(spark: SparkSession, folder: str, as_of: dt.date = GOL
 
 
 def trailing_means_month_ends(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
+    """The trailing-means report as it read at each month end of ``year``."""
     return trailing_means_at(closes(read_table(spark, folder, "bronze_bars")), month_ends(year))
 
 
 def deviations_with_listings(spark: SparkSession, folder: str, as_of: dt.date = GOLD_AS_OF) -> DataFrame:
+    """The deviation report with each symbol's listed short name, sector and currency."""
     report = gold_price_deviations(spark, folder, as_of)
     listed = read_table(spark, folder, "listings").select(
         "symbol",
@@ -404,11 +428,13 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, folder: str, as_of: dt.date = REFRESH_AS_OF) -> DataFrame:
+    """The whole daily run from stored responses: landing, bronze, silver and both gold reports."""
     lh = _lh(spark)
     return pipeline.daily_refresh(lh, read_table(spark, folder, "responses"), as_of)
 
 
 def refresh_gold_from_changes(spark: SparkSession, folder: str, as_of: dt.date = REFRESH_AS_OF) -> DataFrame:
+    """Nightly catch-up: both change logs through bronze and silver, then the gold reports."""
     lh = _lh(spark)
     replicate.full_load(lh, lh.bronze, "quotes", read_table(spark, folder, "bronze_quotes"))
     replicate.full_load(lh, lh.bronze, "bars", read_table(spark, folder, "bronze_bars"), partitioning=BAR_PARTITIONING)

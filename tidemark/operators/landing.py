@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.keyed import latest
+from tidemark.operators.keyed import latest, newest_first, oldest_first
 from tidemark.schemas import BAR_COLUMNS, BAR_KEYS, QUOTE_COLUMNS, QUOTE_KEYS
 
 
@@ -35,3 +35,17 @@ def last_quote_per_symbol(parsed: DataFrame) -> DataFrame:
 def first_bar_per_day(flat_bars: DataFrame) -> DataFrame:
     """The first delivered bar per ``(symbol, date)``, in request order."""
     return latest(flat_bars, BAR_KEYS, bar_arrival_order()).select(*BAR_COLUMNS)
+
+
+def newest_quote_per_symbol(quotes: DataFrame) -> DataFrame:
+    """The newest observation per symbol of a quote feed: greatest quoted_at,
+    then price, name, currency and range, NULL below every value."""
+    return latest(quotes, QUOTE_KEYS, newest_first("quoted_at", "price", "name", "currency", "range_52w"))
+
+
+def earliest_delivery_per_day(bars: DataFrame) -> DataFrame:
+    """The first delivery per (symbol, date) of a bar feed: earliest
+    fetched_at, then the smallest close, open, high, low and volume (NULL
+    last); fetched_at is dropped."""
+    order = oldest_first("fetched_at", "close", "open", "high", "low", "volume")
+    return latest(bars, BAR_KEYS, order).select(*BAR_COLUMNS)
