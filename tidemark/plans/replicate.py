@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,11 +152,17 @@ def sync(
     position = lh.decode_position(store.properties(table).get(POSITION))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = after_position(batch, position)
-        if model is not None:
-            # Reduce on the source key first, then run the row-wise model.
-            changes = transform_changes(latest_change(changes, keys), model)
-        apply_batch(lh, store, table, changes, keys, batch_id, on_existing_insert=on_existing_insert)
+        # A micro-batch is read several times (touched partitions, keys,
+        # rows, logged differences): keep it for the length of the batch.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            changes = after_position(batch, position)
+            if model is not None:
+                # Reduce on the source key first, then run the row-wise model.
+                changes = transform_changes(latest_change(changes, keys), model)
+            apply_batch(lh, store, table, changes, keys, batch_id, on_existing_insert=on_existing_insert)
+        finally:
+            batch.unpersist()
 
     stream = read_parquet_stream(spark, changes_path, max_files_per_trigger=max_files_per_trigger)
     drain(stream, apply, checkpoint)
