@@ -53,9 +53,13 @@ class UrlFetcher:
         except urllib.error.HTTPError as err:
             body = err.read().decode("utf-8", "replace") if err.fp else None
             return int(err.code), body
+        except urllib.error.URLError as err:
+            # A missing entry of a file: mirror is "not found"; anything else
+            # (unreachable host, refused connection) is "unavailable".
+            return (404 if isinstance(err.reason, FileNotFoundError) else 503), None
         except FileNotFoundError:
             return 404, None
-        except (urllib.error.URLError, TimeoutError, OSError):
+        except (TimeoutError, OSError):
             return 503, None
 
 
