@@ -12,7 +12,6 @@ from tidemark.functions.numeric import (
 from tidemark.functions.time import (
     epoch_seconds_to_date,
     instant_date,
-    month_end,
     on_or_after_days_before,
     parse_instant,
     time_of_day,
@@ -26,7 +25,6 @@ __all__ = [
     "epoch_seconds_to_date",
     "exact_price",
     "instant_date",
-    "month_end",
     "on_or_after_days_before",
     "parse_instant",
     "percent_deviation",

@@ -44,8 +44,3 @@ def parse_instant(text: ColumnOrName) -> Column:
 def on_or_after_days_before(d: ColumnOrName, as_of: Column, days: int) -> Column:
     """True when date ``d`` is at most ``days`` calendar days before ``as_of`` (inclusive)."""
     return to_col(d) >= F.date_sub(as_of, days)
-
-
-def month_end(d: ColumnOrName) -> Column:
-    """Last day of the month of date ``d``."""
-    return F.last_day(to_col(d))

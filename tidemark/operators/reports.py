@@ -21,6 +21,7 @@ from tidemark.functions.numeric import (
     round_div_half_away,
     rounded_mean_of,
 )
+from tidemark.functions.time import on_or_after_days_before
 
 DEFAULT_HORIZONS = (90, 30, 7)
 
@@ -62,7 +63,7 @@ def trailing_means(
     recent = (closes if recent is None else recent).filter(F.col("date") >= start)
     aggs = []
     for n in horizons:
-        inside = F.col("date") >= F.date_sub(day, n)
+        inside = on_or_after_days_before("date", day, n)
         aggs += [F.sum(F.when(inside, p)).alias(f"__s{n}"), F.count(F.when(inside, p)).alias(f"__n{n}")]
     sums = recent.groupBy(key).agg(*aggs)
     symbols = closes.select(key).distinct()
