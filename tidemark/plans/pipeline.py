@@ -46,7 +46,8 @@ def mirror_to_bronze(
         out = replicate.full_load(lh, lh.bronze, table, src, position=log.head(), partitioning=partitioning)
         lh.bronze.set_properties(table, {CHANGE_LOG: "true"})
         return out
-    return replicate.sync(lh, lh.bronze, table, log.path, keys)
+    schema = log.schema_for(lh.landing.read(table).schema)
+    return replicate.sync(lh, lh.bronze, table, log.path, keys, schema=schema)
 
 
 def standardize_to_silver(
@@ -63,7 +64,8 @@ def standardize_to_silver(
         )
     if not log.exists():
         return lh.silver.read(silver_table)
-    return replicate.sync(lh, lh.silver, silver_table, log.path, keys, model=select_list)
+    schema = log.schema_for(lh.bronze.read(bronze_table).schema)
+    return replicate.sync(lh, lh.silver, silver_table, log.path, keys, model=select_list, schema=schema)
 
 
 def refresh_silver_and_gold(lh: Lakehouse, as_of) -> DataFrame:

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.operators.changes import after_position, apply_changes, diff, latest_change
 from tidemark.operators.refine import transform_changes
@@ -138,6 +139,7 @@ def sync(
     model: str | None = None,
     on_existing_insert: str = "overwrite",
     max_files_per_trigger: int | None = None,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Apply all available changes at ``changes_path`` (a folder or glob of
     Parquet change rows) to ``table``, checkpointed on the table.
@@ -164,7 +166,7 @@ def sync(
         finally:
             batch.unpersist()
 
-    stream = read_parquet_stream(spark, changes_path, max_files_per_trigger=max_files_per_trigger)
+    stream = read_parquet_stream(spark, changes_path, schema=schema, max_files_per_trigger=max_files_per_trigger)
     drain(stream, apply, checkpoint)
     spark.catalog.refreshTable(store.ident(table))
     return store.read(table)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.schemas import COMMIT_TIMESTAMP, COMMIT_VERSION
+from tidemark.schemas import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION
 from tidemark.sinks.partitioning import Partitioning
 
 VERSION = "tidemark.version"
@@ -328,6 +328,17 @@ class ChangeLog:
             .save(self.path)
         )
 
+    def schema_for(self, table_schema: T.StructType) -> T.StructType:
+        """The schema of this log's rows for a table of ``table_schema``."""
+        return T.StructType(
+            list(table_schema.fields)
+            + [
+                T.StructField(CHANGE_TYPE, T.StringType()),
+                T.StructField(COMMIT_TIMESTAMP, T.TimestampType()),
+                T.StructField(COMMIT_VERSION, T.LongType()),
+            ]
+        )
+
     def commit_versions(self, changes: DataFrame) -> None:
         """Write changes that already carry their own version and timestamp
         (several commits at once, as a backfill of many runs produces)."""

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.streaming import StreamingQuery
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -33,13 +34,19 @@ def single_file_glob(path: str) -> str:
     return f"{head}/[{name[0]}]{name[1:]}"
 
 
-def read_parquet_stream(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_parquet_stream(
+    spark: SparkSession,
+    path: str,
+    *,
+    schema: StructType | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """A file stream over Parquet files at ``path`` (a folder or a glob).
 
-    The schema is taken from the files present now, as streams need a
-    declared one.
+    Streams need a declared schema: pass it when it is known (a change log
+    written by this package), otherwise it is read from the files present now.
     """
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
