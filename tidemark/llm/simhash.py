@@ -24,8 +24,9 @@ from tidemark.llm.components import connected_components
 BITS = 64
 SHINGLE, DISTANCE = 3, 3
 SEED = 42
-#: Subtries are split until they hold no more fingerprints.
-SUBTRIE = 1 << 15
+#: Subtries are split until they hold no more fingerprints, and at least so many times:
+#: 16 of them make over a hundred pieces of work.
+SUBTRIE, LEAST_DEPTH = 1 << 18, 4
 #: Node pairs that a task walks at a time.
 STEP = 1 << 18
 #: Node pairs with no more pairs of fingerprints below are compared bit by bit.
@@ -85,7 +86,7 @@ def split_trie(fingerprints: DataFrame, most: int = SUBTRIE) -> list[tuple[int,
             size = sum(counts.get((prefix << below) + i, 0) for i in range(1 << below))
             if not size:
                 continue
-            if size <= most or at == BITS:
+            if (size <= most and at >= LEAST_DEPTH) or at == BITS:
                 roots.append((prefix, at))
             elif below == 0:
                 full.append((prefix, at))
