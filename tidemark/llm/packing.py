@@ -27,7 +27,7 @@ OPEN = 256
 #: Pieces that one task packs.
 TASK_PIECES = 50_000
 #: Encoded words a worker remembers (about 150 bytes each).
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 
 
 class OpenSequences:
@@ -78,12 +78,6 @@ class WordEncoder:
 
         return Tokenizer.from_str(self.definition)
 
-    @cached_property
-    def separator(self) -> tuple[str, int] | None:
-        """A special token: it stands between words that are encoded together."""
-        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
-        return min(special.items(), key=lambda x: x[1], default=None)
-
     def encode(self, text: bytes) -> bytes:
         # A-Z are lower-cased here so that fewer words differ; special tokens are told apart by case.
         words = (text if b"<" in text else text.lower()).split()
@@ -92,25 +86,36 @@ class WordEncoder:
         except KeyError:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            self._learn(list({w for w in words if w not in self.known}))
+            for word in words:
+                if word not in self.known:
+                    self.known[word] = self._ids(word)
             return b"".join(map(self.known.__getitem__, words))
 
-    def _learn(self, words: list[bytes]) -> None:
-        alone = [w for w in words if not self.separator or b"<" in w]
-        for word in alone:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            self.known[word] = array("I", ids).tobytes()
-        together = [w for w in words if self.separator and b"<" not in w]
-        if together:
-            mark, mark_id = self.separator
-            ids = self.tokenizer.encode(mark.join(w.decode() for w in together), add_special_tokens=False).ids
-            encoded, own = iter(together), array("I")
-            for i in [*ids, mark_id]:
-                if i == mark_id:
-                    self.known[next(encoded)] = own.tobytes()
-                    own = array("I")
-                else:
-                    own.append(i)
+    def _ids(self, word: bytes) -> bytes:
+        if b"<" in word:  # perhaps a special token
+            return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        # The tokenizer's own steps, one by one: much faster for single words, most of all for plain ones.
+        tail = self.tails.get(word[-1:])
+        stem = word[:-1] if tail else word
+        if stem.isalpha() and stem.isascii():
+            return self._part(stem.decode()) + (tail or b"")
+        text = word.decode()
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return b"".join([self._part(part) for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)])
+
+    def _part(self, part: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
+
+    @cached_property
+    def model(self):
+        return self.tokenizer.model
+
+    @cached_property
+    def tails(self) -> dict[bytes, bytes]:
+        """Ids of the marks that the tokenizer splits off a word they follow."""
+        parts = lambda mark: [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str("word" + mark)]
+        return {mark.encode(): self._part(mark) for mark in ".,;:!?" if parts(mark) == ["word", mark]}
 
 
 PIECES = pa.list_(pa.struct([("length", pa.int32()), ("ids", pa.binary())]))
