@@ -7,7 +7,10 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tidemark.functions import epoch_seconds_to_date, instant_date, percent_deviation, rounded_mean, time_of_day
+from tidemark.functions.time import parse_instant
 
 INSTANT = dt.datetime(2024, 3, 31, 1, 0, 30, 750000, tzinfo=dt.timezone.utc)
 
@@ -36,3 +39,9 @@ def test_exact_rounding(spark):
     pct = spark.createDataFrame([(13.2, 18.0), (2.0, 0.0), (None, 1.0)], "p double, m double")
     got = [r[0] for r in pct.select(percent_deviation("p", "m")).collect()]
     assert got == [-26.67, None, None]
+
+
+def test_instants_without_a_zone_are_utc(spark):
+    texts = ["2024-03-28T20:07:00", "2024-03-28T20:07:00.000Z", "2024-03-28 22:07:00+02:00", "2024-03-28", "N/A", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_timestamp(parse_instant("t"))).collect()
+    assert [r[0] for r in rows] == [1711656420] * 3 + [1711584000, None, None]

@@ -70,3 +70,10 @@ def test_bar_dates_in_utc_and_exchange_zone(spark):
     local = [r["date"] for r in flatten_bars(parsed, "America/Sao_Paulo").orderBy("pos").collect()]
     assert utc == [dt.date(2024, 3, 27), dt.date(2024, 3, 28), dt.date(2024, 3, 31)]
     assert local[2] == dt.date(2024, 3, 30)
+
+
+def test_only_strict_json_is_accepted(spark):
+    good = '{"results": [{"symbol": "A", "regularMarketPrice": 1.5}]}'
+    bad = [good + " tail", good + "}", good + ' {"a": 1}', good + "," + good, good.replace('"', "'"), good.replace("1.5", "NaN"), good[:-3], None]
+    rows = spark.createDataFrame([(200, body) for body in [good, good + " \n", *bad]], "status int, body string")
+    assert [r.reason for r in classify(rows).collect()] == [None, None] + ["malformed"] * len(bad)

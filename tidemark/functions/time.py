@@ -37,8 +37,15 @@ def epoch_seconds_to_date(seconds: ColumnOrName, tz: str = UTC) -> Column:
 
 
 def parse_instant(text: ColumnOrName) -> Column:
-    """ISO-8601 text to an instant; NULL for text that is not a valid instant."""
-    return F.try_to_timestamp(to_col(text))
+    """ISO-8601 text to an instant; NULL for text that is not a valid instant.
+
+    Text that names no zone is UTC, whatever the session's zone.
+    """
+    text = F.trim(to_col(text))
+    zoneless = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat(text, F.lit("T00:00:00Z"))).when(
+        text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"), F.concat(text, F.lit("Z"))
+    )
+    return F.try_to_timestamp(F.coalesce(zoneless, text))
 
 
 def on_or_after_days_before(d: ColumnOrName, as_of: Column, days: int) -> Column:

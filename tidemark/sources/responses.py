@@ -79,7 +79,14 @@ def classify(responses: DataFrame) -> DataFrame:
     """All response columns plus ``reason`` (NULL when accepted) and ``quote``,
     the parsed first result. The body is parsed once per response."""
     parsed = F.from_json(
-        "body", BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+        "body",
+        BODY_SCHEMA,
+        {
+            "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": _CORRUPT,
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+        },
     )
     # Generating the parsed body (one row per response) keeps later filters
     # on it above the parse, so the optimizer cannot copy the parse into
@@ -90,7 +97,10 @@ def classify(responses: DataFrame) -> DataFrame:
     # The body may fail the declared schema in part (a field of the wrong
     # type) or in whole. Only then is it re-checked for being JSON at all.
     suspicious = j.isNull() | j[_CORRUPT].isNotNull()
-    not_json = F.col("body").isNull() | (suspicious & F.try_parse_json("body").isNull())
+    # A JSON parser stops after the closing brace. In an array, text that follows it is an
+    # error or a second element.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    not_json = ~F.coalesce(alone, F.lit(False)) | (suspicious & F.try_parse_json("body").isNull())
     first = F.get(results, 0)
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
