@@ -8,13 +8,16 @@ a new one must open and none is left, the fullest closes.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
 
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,9 @@ OPEN = 256
 TASK_PIECES = 50_000
 #: Encoded words a worker remembers (about 150 bytes each).
 REMEMBERED = 1_500_000
+#: In UTF-8, what only the tokenizer itself reads right: perhaps a special token, white space
+#: inside a word, or a character past the Latin ones (from U+0250 on, and U+0130, whose lower case is two).
+ODD_WORD = re.compile(rb"<|\xc2[\x85\xa0]|\xc4\xb0|\xc9[\x90-\xbf]|[\xca-\xff]")
 
 
 class OpenSequences:
@@ -61,15 +67,34 @@ class OpenSequences:
         return sequence, self.length - free
 
 
-class WordEncoder:
-    """Token ids of whole texts, put together from those of their words.
+class WordEncoder(dict):
+    """Token ids of whole texts, put together from those of their words, which it remembers.
 
-    For tokenizers that never join characters across white space and drop it, so
-    that a word has the same ids anywhere. Ids are little-endian 32-bit integers.
+    For byte-pair tokenizers that lower-case texts, never join characters across white
+    space and drop it, so that a word has the same ids anywhere. Ids are little-endian
+    32-bit integers.
     """
 
     def __init__(self, tokenizer: str) -> None:
-        self.definition, self.known = tokenizer, {}
+        self.definition = tokenizer
+
+    def __reduce__(self):
+        return WordEncoder, (self.definition,)
+
+    def encode(self, text: bytes) -> bytes:
+        # A-Z are lower-cased here so that fewer words differ; special tokens are told apart by case.
+        return b"".join(map(self.__getitem__, (text if b"<" in text else text.lower()).split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > REMEMBERED:
+            self.clear()
+        if ODD_WORD.search(word):
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        else:
+            text = word.decode().lower()
+            ids = self.merges.encode_ordinary((text if text.isalpha() else " ".join(self.parts.findall(text))) + " ")
+        self[word] = found = array("I", ids).tobytes()
+        return found
 
     @cached_property
     def tokenizer(self):
@@ -78,44 +103,36 @@ class WordEncoder:
 
         return Tokenizer.from_str(self.definition)
 
-    def encode(self, text: bytes) -> bytes:
-        # A-Z are lower-cased here so that fewer words differ; special tokens are told apart by case.
-        words = (text if b"<" in text else text.lower()).split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            for word in words:
-                if word not in self.known:
-                    self.known[word] = self._ids(word)
-            return b"".join(map(self.known.__getitem__, words))
-
-    def _ids(self, word: bytes) -> bytes:
-        if b"<" in word:  # perhaps a special token
-            return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-        # The tokenizer's own steps, one by one: much faster for single words, most of all for plain ones.
-        tail = self.tails.get(word[-1:])
-        stem = word[:-1] if tail else word
-        if stem.isalpha() and stem.isascii():
-            return self._part(stem.decode()) + (tail or b"")
-        text = word.decode()
-        if self.tokenizer.normalizer:
-            text = self.tokenizer.normalizer.normalize_str(text)
-        return b"".join([self._part(part) for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)])
-
-    def _part(self, part: str) -> bytes:
-        return array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
-
     @cached_property
-    def model(self):
-        return self.tokenizer.model
+    def parts(self):
+        """The pattern by which the tokenizer takes words apart."""
+        steps = json.loads(self.definition)["pre_tokenizer"]["pretokenizers"]
+        return regex.compile(next(step["pattern"]["Regex"] for step in steps if step["type"] == "Split"))
 
     @cached_property
-    def tails(self) -> dict[bytes, bytes]:
-        """Ids of the marks that the tokenizer splits off a word they follow."""
-        parts = lambda mark: [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str("word" + mark)]
-        return {mark.encode(): self._part(mark) for mark in ".,;:!?" if parts(mark) == ["word", mark]}
+    def merges(self):
+        """The tokenizer's merges for single parts, in an encoder that is much faster on new words.
+
+        It merges the pair with the lowest id first, which is the order of the merges. A
+        space, which no part has, stands for the mark at a part's end.
+        """
+        from tiktoken import Encoding
+
+        model = json.loads(self.definition)["model"]
+        end, letters, special = model["end_of_word_suffix"], byte_letters(), self.tokenizer.get_added_tokens_decoder()
+        ranks = {}
+        for token, id in model["vocab"].items():
+            if id not in special:
+                stem = token.removesuffix(end)
+                ranks[bytes(map(letters.get, stem)) + (b" " if stem != token else b"")] = id
+        return Encoding("parts", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+
+def byte_letters() -> dict[str, int]:
+    """The letter that byte-level vocabularies write for each byte: itself if it is visible, else one from 256 on."""
+    visible = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 PIECES = pa.list_(pa.struct([("length", pa.int32()), ("ids", pa.binary())]))
