@@ -22,7 +22,7 @@ def test_sized_write_bounds_rows_per_file(spark):
     out = layout.sized_write(lh.bronze, "t", df.repartition(13), rows_per_file=1_000)
     counts = [pq.ParquetFile(f).metadata.num_rows for f in files_of(lh.bronze, "t")]
     assert sum(counts) == 10_000 and max(counts) <= 1_000
-    assert sum(1 for c in counts if c < 500) <= len(counts)  # at most one small file per partition
+    assert len(counts) <= 2 * layout.file_count(10_000, 1_000)
     assert rows(out) == rows(df)
 
 
@@ -41,3 +41,18 @@ def test_zorder_clusters_both_columns(spark):
         spans.append((t["symbol"].nunique(), (t["date"].max() - t["date"].min()).days))
     # Every file covers far fewer than all 50 symbols and 400 days.
     assert max(s for s, _ in spans) < 50 and max(d for _, d in spans) < 400
+
+
+def test_compaction_makes_fewer_files_or_none(spark):
+    lh = Lakehouse.open(spark)
+    df = spark.range(1_000).withColumn("g", F.col("id") % 7)
+    lh.bronze.replace("c", df.repartition(12))
+    assert rows(layout.compact(lh.bronze, "c")) == rows(df)
+    assert len(files_of(lh.bronze, "c")) == 1
+    layout.compact(lh.bronze, "c", file_bytes=100)
+    assert len(files_of(lh.bronze, "c")) == 1
+
+
+def test_texts_with_a_long_common_beginning_cluster(spark):
+    df = spark.range(1_000).select(F.format_string("a-long-common-beginning-%04d", "id").alias("k"))
+    assert layout.zorder_key(df, ["k"]).select("__z").distinct().count() > 100

@@ -48,3 +48,17 @@ def test_rerun_changes_nothing_and_drop_reloads(spark, small):
     lh.bronze.drop("quotes")
     assert rows(pipeline.daily_refresh(lh, responses, AS_OF)) == first
     assert rows(lh.bronze.read("quotes")) == rows(lh.landing.read("quotes"))
+
+
+def test_new_quotes_reach_silver_after_a_drop(spark, small):
+    responses = read_table(spark, small, "responses")
+    early = F.col("requested_at") < F.lit(CUT)
+    lh = Lakehouse.open(spark)
+    pipeline.daily_refresh(lh, responses.filter(early), AS_OF)
+    logged = lh.change_log(lh.landing, "quotes").last_version()
+    lh.bronze.drop("quotes")
+    pipeline.daily_refresh(lh, responses.filter(~early), AS_OF)
+    once = Lakehouse.open(spark)
+    pipeline.daily_refresh(once, responses, AS_OF)
+    assert layer_rows(lh) == layer_rows(once)
+    assert lh.change_log(lh.landing, "quotes").last_version() > logged

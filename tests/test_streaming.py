@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from helpers import rows
 from tidemark.plans import replicate
+from tidemark.plans.commits import append_logged, commit
 from tidemark.plans.lakehouse import APPLIED_BATCH, Lakehouse
-from tidemark.schemas import QUOTE_KEYS
+from tidemark.schemas import BAR_KEYS, BAR_PARTITIONING, QUOTE_KEYS
+from tidemark.sinks.tables import VERSION
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 SCHEMA = (
@@ -63,3 +65,36 @@ def test_full_load_position_skips_copied_changes(spark):
     out = replicate.sync(lh, lh.bronze, "quotes", log, QUOTE_KEYS)
     assert sorted(r["symbol"] for r in out.collect()) == ["A", "C"]
     assert out.filter(F.col("symbol") == "A").first()["price"] == 5.0
+
+
+def test_a_sync_after_a_replay_applies_its_changes(spark):
+    lh = Lakehouse.open(spark)
+    base = spark.createDataFrame([("A", "n", "BRL", 1.0, "1 - 2", T0)], SCHEMA.rsplit(", _change_type", 1)[0])
+    replicate.full_load(lh, lh.bronze, "quotes", base)
+    replicate.replay_in_batches(lh, lh.bronze, "quotes", change(spark, "A", 3.0, "update_postimage", 1, 1), QUOTE_KEYS)
+    log = f"{lh.root}/log"
+    change(spark, "A", 99.0, "update_postimage", 2, 2).write.parquet(log)
+    assert replicate.sync(lh, lh.bronze, "quotes", log, QUOTE_KEYS).first()["price"] == 99.0
+
+
+def dated(spark, *days):
+    return spark.createDataFrame([("A", day, 1.0) for day in days], "symbol string, date date, close double")
+
+
+def test_a_repeated_append_adds_nothing_twice(spark):
+    lh, day = Lakehouse.open(spark), T0.date()
+    commit(lh, lh.landing, "bars", dated(spark, day), log=True, partitioning=BAR_PARTITIONING)
+    more = dated(spark, day + dt.timedelta(days=1), day + dt.timedelta(days=2))
+    version = append_logged(lh, lh.landing, "bars", more, BAR_KEYS)
+    lh.landing.set_properties("bars", {VERSION: str(version - 1)})  # as if stopped before the version was stored
+    append_logged(lh, lh.landing, "bars", more.limit(0), BAR_KEYS)
+    assert lh.landing.read("bars").count() == 3
+    assert lh.change_log(lh.landing, "bars").read().count() == 2
+
+
+def test_rows_without_a_date_are_published(spark):
+    lh = Lakehouse.open(spark)
+    replicate.full_load(lh, lh.bronze, "bars", dated(spark, T0.date()), partitioning=BAR_PARTITIONING)
+    undated = dated(spark, None).selectExpr("*", "'insert' _change_type", "1L _commit_version", "timestamp'2024-01-02' _commit_timestamp")
+    replicate.apply_batch(lh, lh.bronze, "bars", undated, BAR_KEYS)
+    assert {r["date"] for r in lh.bronze.read("bars").collect()} == {None, T0.date()}

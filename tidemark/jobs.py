@@ -48,7 +48,7 @@ REFRESH_AS_OF = dt.date(2024, 12, 31)
 QUOTES_AT = dt.datetime(2024, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
 BARS_AT = dt.datetime(2024, 9, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
 EXCHANGE_TZ = "America/Sao_Paulo"
-ROWS_PER_FILE = 50_000
+ROWS_PER_FILE = 5_000_000
 
 
 def _lh(spark: SparkSession) -> Lakehouse:

@@ -12,14 +12,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.keyed import insert_missing
 from tidemark.plans.lakehouse import Lakehouse
 from tidemark.schemas import CHANGE_TYPE, COMMIT_VERSION, INSERT
 from tidemark.sinks.partitioning import Partitioning
-from tidemark.sinks.tables import CHANGE_LOG, TableStore
+from tidemark.sinks.tables import CHANGE_LOG, VERSION, TableStore
 
 ChangesFn = Callable[[DataFrame], DataFrame]
 
 
+def next_version(lh: Lakehouse, store: TableStore, table: str) -> int:
+    """The version the next write makes. A table created again after a drop goes
+    on from its old change log, whose folders stay as they are."""
+    return (store.version(table) if store.exists(table) else lh.change_log(store, table).last_version()) + 1
+
+
 def logs_changes(store: TableStore, table: str) -> bool:
     return store.exists(table) and store.properties(table).get(CHANGE_LOG) == "true"
 
@@ -50,15 +57,17 @@ def commit(
         partitioning = store.partitioning(table)
     path = store.write_version(table, new, max_records_per_file=max_records_per_file, partitioning=partitioning)
     written = store.read_version(path, new.schema, partitioning)
-    version = store.version(table) + 1
+    version = next_version(lh, store, table)
     if log and changes is not None:
         lh.change_log(store, table).commit(changes(written), version)
-    all_props = dict(props or {})
+    all_props = {VERSION: str(version), **(props or {})}
     if log:
         all_props[CHANGE_LOG] = "true"
     if partitions is not None and store.exists(table):
-        return store.publish_partitions(table, path, partitions, all_props)
-    return store.publish(table, path, new, all_props, partitioning)
+        store.publish_partitions(table, path, partitions, all_props)
+    else:
+        store.publish(table, path, new, all_props, partitioning)
+    return version
 
 
 def append_logged(
@@ -66,15 +75,21 @@ def append_logged(
     store: TableStore,
     table: str,
     rows: DataFrame,
+    keys: Sequence[str],
 ) -> int:
     """Append ``rows`` to an existing table, logged as inserts first.
 
     The rows are computed once: when the table logs changes, the appended
-    rows are read back from the log folder just written.
+    rows are read back from the log folder just written. If that folder was
+    there before, an earlier attempt stopped half-way; what it had appended
+    already, by ``keys``, is not appended again.
     """
     version = store.version(table) + 1
     if logs_changes(store, table):
         log = lh.change_log(store, table)
+        retried = log.last_version() >= version
         log.commit(rows.withColumn(CHANGE_TYPE, F.lit(INSERT)), version)
         rows = log.read().filter(F.col(COMMIT_VERSION) == version).select(*rows.columns)
+        if retried:
+            rows = insert_missing(store.read_touched(table, rows), rows, keys)
     return store.append(table, rows)

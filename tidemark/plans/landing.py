@@ -95,7 +95,7 @@ def land_bars(lh: Lakehouse, parsed: DataFrame, *, tz: str = "UTC", table: str =
         )
     else:
         stored = store.read_touched(table, source)
-        append_logged(lh, store, table, insert_missing(stored, source, BAR_KEYS))
+        append_logged(lh, store, table, insert_missing(stored, source, BAR_KEYS), BAR_KEYS)
     return store.read(table)
 
 

@@ -24,6 +24,9 @@ from tidemark.plans.lakehouse import Lakehouse
 from tidemark.schemas import BAR_COLUMNS, BAR_KEYS, BAR_PARTITIONING, QUOTE_KEYS
 from tidemark.sinks.tables import CHANGE_LOG
 
+# On a silver table: the load of its bronze table that it was built from.
+SOURCE_LOAD = "tidemark.sourceLoad"
+
 # (bronze table, silver table, model, keys, partition columns)
 SILVER_TABLES = (
     ("quotes", "prices", "prices", QUOTE_KEYS, None),
@@ -54,14 +57,19 @@ def standardize_to_silver(
     lh: Lakehouse, bronze_table: str, silver_table: str, model: str, keys: list[str], partitioning=None
 ) -> DataFrame:
     """Bring ``silver.<silver_table>`` up to date with ``bronze.<bronze_table>``
-    through the row-wise ``model``."""
+    through the row-wise ``model``.
+
+    It is built in full the first time, and again after the bronze table was
+    loaded anew: such a load is not in bronze's change log.
+    """
     select_list = load_model(model)
     log = lh.change_log(lh.bronze, bronze_table)
-    if not lh.silver.exists(silver_table):
+    load = lh.checkpoint(lh.bronze, bronze_table)  # every full load starts a new one
+    if not lh.silver.exists(silver_table) or lh.silver.properties(silver_table).get(SOURCE_LOAD, load) != load:
         built = run_model(lh.bronze.read(bronze_table), select_list)
-        return replicate.full_load(
-            lh, lh.silver, silver_table, built, position=log.head(), partitioning=partitioning
-        )
+        replicate.full_load(lh, lh.silver, silver_table, built, position=log.head(), partitioning=partitioning)
+        lh.silver.set_properties(silver_table, {SOURCE_LOAD: load})
+        return lh.silver.read(silver_table)
     if not log.exists():
         return lh.silver.read(silver_table)
     schema = log.schema_for(lh.bronze.read(bronze_table).schema)

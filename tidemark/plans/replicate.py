@@ -63,18 +63,20 @@ def apply_batch(
     table: str,
     changes: DataFrame,
     keys: Sequence[str],
-    batch_id: int,
+    batch_id: int | None = None,
     *,
     on_existing_insert: str = "overwrite",
 ) -> bool:
-    """Apply one batch of changes to ``table`` unless ``batch_id`` is already
-    recorded on it; returns whether it was applied.
+    """Apply one batch of changes to ``table``; returns whether it was applied.
+
+    ``batch_id`` is the id of a stream's micro-batch: one already recorded on the
+    table is skipped. A batch without an id is always applied and records none.
 
     When the table logs its changes, the rows it really changed are logged
     under the new table version; a retried batch is skipped before anything
     is written, so it logs nothing a second time.
     """
-    if batch_id <= int(store.properties(table).get(APPLIED_BATCH, "-1")):
+    if batch_id is not None and batch_id <= int(store.properties(table).get(APPLIED_BATCH, "-1")):
         return False
     k = list(keys)
     before = store.read(table)
@@ -96,9 +98,8 @@ def apply_batch(
             before.join(touched, k, "left_semi"), written.join(touched, k, "left_semi"), k
         )
 
-    commit(
-        lh, store, table, new, changes=logged, props={APPLIED_BATCH: str(batch_id)}, partitions=touched_parts
-    )
+    props = {} if batch_id is None else {APPLIED_BATCH: str(batch_id)}
+    commit(lh, store, table, new, changes=logged, props=props, partitions=touched_parts)
     return True
 
 
@@ -122,10 +123,9 @@ def replay_in_batches(
     bucket = F.date_format(F.date_trunc(period, utc), "yyyy-MM-dd HH:mm:ss")
     tagged = changes.withColumn("__batch", bucket)
     periods = [r[0] for r in tagged.select("__batch").distinct().orderBy("__batch").collect()]
-    first_id = int(store.properties(table).get(APPLIED_BATCH, "-1")) + 1
-    for i, start in enumerate(periods):
+    for start in periods:
         batch = tagged.filter(F.col("__batch") == F.lit(start)).drop("__batch")
-        apply_batch(lh, store, table, batch, keys, first_id + i)
+        apply_batch(lh, store, table, batch, keys)
     return store.read(table)
 
 

@@ -8,6 +8,7 @@ new ones, and none of them emits change-log rows.
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -20,6 +21,10 @@ from tidemark.sinks.tables import TableStore
 # Partitions are filled to this share of the row target, so that the
 # uneven round-robin split rarely spills a partition into a second file.
 FILL = 0.9
+# Size of compacted files.
+FILE_BYTES = 256 << 20
+# A clustered table has at least so many files, or its filters could skip none.
+LEAST_CLUSTERED = 16
 
 
 def file_count(rows: int, rows_per_file: int) -> int:
@@ -42,15 +47,23 @@ def sized_write(store: TableStore, table: str, df: DataFrame, rows_per_file: int
     return store.read(table)
 
 
-def compact(store: TableStore, table: str, rows_per_file: int) -> DataFrame:
-    """Rewrite ``table`` into fewer, larger files; rows are unchanged and no
-    change rows are logged. Readers switch to the new files at once."""
-    return sized_write(store, table, store.read(table), rows_per_file)
+def compact(store: TableStore, table: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Rewrite ``table`` into fewer files of about ``file_bytes``; rows are unchanged
+    and no change rows are logged. Readers switch to the new files at once. A table
+    that would not get fewer files stays as it is."""
+    files = store.spark.table(store.ident(table)).select("_metadata.file_path", "_metadata.file_size").distinct()
+    now = files.agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes")).first()
+    partitioned = store.partitioning(table) is not None
+    wanted = max(math.ceil((now["bytes"] or 0) / file_bytes), len(store.partitions(table)) if partitioned else 1)
+    if wanted < now["files"]:
+        rows = store.read(table)
+        store.replace(table, rows if partitioned else rows.repartition(wanted))
+    return store.read(table)
 
 
-def _order_key(df: DataFrame, name: str) -> Column:
+def _order_key(df: DataFrame, name: str, shared: int = 0) -> Column:
     """An order-preserving number for a column: days for dates, microseconds
-    for timestamps, the first 7 bytes for text."""
+    for timestamps, for text the 6 bytes after the ``shared`` ones that all values begin with."""
     dtype = df.schema[name].dataType
     c = F.col(name)
     if isinstance(dtype, T.DateType):
@@ -58,11 +71,20 @@ def _order_key(df: DataFrame, name: str) -> Column:
     if isinstance(dtype, T.TimestampType | T.TimestampNTZType):
         return F.unix_micros(c.cast("timestamp")).cast("double")
     if isinstance(dtype, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7)), 14, "0")
+        head = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), shared + 1, 6)), 12, "0")
         return F.conv(head, 16, 10).cast("double")
     return c.cast("double")
 
 
+def _shared_bytes(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """How many bytes all values of each text column begin with: those that its least and greatest share."""
+    texts = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
+    if not texts:
+        return {}
+    ends = df.agg(*[F.array(F.min(c), F.max(c)).alias(c) for c in texts]).first()
+    return {c: len(os.path.commonprefix([(v or "").encode() for v in ends[c]])) for c in texts}
+
+
 def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 10, rel_error: float = 0.001) -> DataFrame:
     """Add ``__z``, the Z-order (bit interleaving) of the columns' quantile buckets.
 
@@ -70,7 +92,8 @@ def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 10, rel_error:
     count, from approximate quantiles computed in one distributed pass; only
     the bucket bounds reach the driver. NULLs go to bucket 0.
     """
-    keyed = df.select("*", *[_order_key(df, c).alias(f"__k{i}") for i, c in enumerate(columns)])
+    shared = _shared_bytes(df, columns)
+    keyed = df.select("*", *[_order_key(df, c, shared.get(c, 0)).alias(f"__k{i}") for i, c in enumerate(columns)])
     n = 2**bits
     probs = [i / n for i in range(1, n)]
     bounds = keyed.approxQuantile([f"__k{i}" for i in range(len(columns))], probs, rel_error)
@@ -105,10 +128,11 @@ def cluster_by(
     Rows are range-partitioned on the Z-value into files of about
     ``rows_per_file`` rows and sorted inside each file, so every file (and
     Parquet row group) covers a narrow range of every clustering column and
-    min/max statistics let filters on any of them skip files.
+    min/max statistics let filters on any of them skip files. Rows that agree in
+    the clustering columns can be split over several files.
     """
     z = zorder_key(df, columns)
-    files = file_count(df.count(), rows_per_file)
-    laid_out = z.repartitionByRange(files, "__z").sortWithinPartitions("__z", *columns).drop("__z")
+    files = max(file_count(df.count(), rows_per_file), LEAST_CLUSTERED)
+    laid_out = z.repartitionByRange(files, "__z", *columns, F.xxhash64(*df.columns)).sortWithinPartitions("__z", *columns).drop("__z")
     store.replace(table, laid_out, max_records_per_file=rows_per_file)
     return store.read(table)

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: The partition of rows without a date, so that it can be swapped and pruned like any other.
+UNDATED = "1900-01-01"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -27,7 +30,8 @@ class Partitioning:
 
     def value(self, source: Column | None = None) -> Column:
         """The partition value (a date) of a row, or of the given date column."""
-        return F.trunc(source if source is not None else F.col(self.source), self.unit)
+        unit = F.trunc(source if source is not None else F.col(self.source), self.unit)
+        return F.coalesce(unit, F.lit(UNDATED).cast("date"))
 
     def encode(self) -> str:
         return f"{self.source}:{self.unit}"

@@ -362,6 +362,11 @@ class ChangeLog:
             ts = ts.astimezone(dt.timezone.utc)
         return ts, int(row["h"][COMMIT_VERSION])
 
+    def last_version(self) -> int:
+        """The highest version in the log, 0 if it is empty; read off the folders' names."""
+        last = self.read().agg(F.max(COMMIT_VERSION)).first()[0] if self.exists() else None
+        return last or 0
+
     def exists(self) -> bool:
         try:
             self.spark.read.parquet(self.path).schema
