@@ -257,7 +257,7 @@ def insert_missing_bars(spark: SparkSession, folder: str) -> DataFrame:
     replicate.full_load(lh, store, "bars", read_table(spark, folder, "bronze_bars"), partitioning=BAR_PARTITIONING)
     store.set_properties("bars", {CHANGE_LOG: "true"})
     source = earliest_delivery_per_day(read_table(spark, folder, "bars"))
-    append_logged(lh, store, "bars", insert_missing(store.read_touched("bars", source), source, BAR_KEYS))
+    append_logged(lh, store, "bars", insert_missing(store.read_touched("bars", source), source, BAR_KEYS), BAR_KEYS)
     return store.read("bars")
 
 
