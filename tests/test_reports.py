@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidemark.operators.reports import deviations, month_ends, trailing_means, trailing_means_at
+from tidemark.plans import gold
+from tidemark.plans.lakehouse import Lakehouse
 
 D = dt.date
 
@@ -82,3 +84,15 @@ def test_month_end_report_plan_has_no_cross_join(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert df.filter(F.col("mean_7d").isNotNull()).count() >= 1
+
+
+def test_any_sql_file_over_stored_tables_becomes_a_gold_table(spark, tmp_path):
+    lh = Lakehouse.open(spark)
+    lh.gold.replace("deviations", spark.sql("SELECT 'A' symbol, 2D price UNION ALL SELECT 'B', 4D"))
+    lh.landing.replace("listings", spark.sql("SELECT 'A' symbol, 'x' sector"))
+    model = tmp_path / "dearest.sql"
+    model.write_text("SELECT max(price) AS price FROM {deviations} JOIN {listings} USING (symbol)")
+    gold.run_sql_file(lh, model)
+    assert lh.gold.read("dearest").first()["price"] == 2.0
+    model.write_text("SELECT count(*) AS n FROM {deviations}")
+    assert gold.run_sql_file(lh, model).first()["n"] == 2

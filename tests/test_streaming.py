@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows
@@ -98,3 +99,50 @@ def test_rows_without_a_date_are_published(spark):
     undated = dated(spark, None).selectExpr("*", "'insert' _change_type", "1L _commit_version", "timestamp'2024-01-02' _commit_timestamp")
     replicate.apply_batch(lh, lh.bronze, "bars", undated, BAR_KEYS)
     assert {r["date"] for r in lh.bronze.read("bars").collect()} == {None, T0.date()}
+
+
+def test_late_deliveries_never_undo_newer_changes(spark):
+    base = spark.createDataFrame([("A", "n", "BRL", 1.0, "1 - 2", T0)], SCHEMA.rsplit(", _change_type", 1)[0])
+    files = [
+        change(spark, "A", 2.0, "update_postimage", 1, 1).union(change(spark, "B", 5.0, "insert", 1, 1)),
+        change(spark, "B", 5.0, "delete", 2, 2),
+        change(spark, "A", 3.0, "update_postimage", 3, 3),
+    ]
+    for order in ([0, 1, 2], [2, 1, 0], [1, 2, 0]):
+        lh = Lakehouse.open(spark)
+        replicate.full_load(lh, lh.bronze, "quotes", base)
+        for i in order:
+            files[i].write.mode("append").parquet(f"{lh.root}/log")
+            found = replicate.sync(lh, lh.bronze, "quotes", f"{lh.root}/log", QUOTE_KEYS)
+        assert [(r["symbol"], r["price"]) for r in found.collect()] == [("A", 3.0)]
+
+
+def test_a_stop_between_two_partition_swaps_loses_no_logged_change(spark, monkeypatch):
+    lh = Lakehouse.open(spark)
+    days = [dt.date(2024, 1, 5), dt.date(2024, 2, 5)]
+    replicate.full_load(lh, lh.bronze, "bars", dated(spark, *days), partitioning=BAR_PARTITIONING)
+    lh.bronze.set_properties("bars", {"tidemark.changeLog": "true"})
+    batch = dated(spark, *days).selectExpr("symbol", "date", "2D close", "'update_postimage' _change_type", "1L _commit_version", "timestamp'2024-03-01' _commit_timestamp")
+    swap = lh.bronze.publish_partitions
+
+    def stop_half_way(table, path, touched, props=None):
+        if table != "bars":
+            return swap(table, path, touched, props)
+        spark.sql(f"ALTER TABLE {lh.bronze.ident(table)} PARTITION (_month = '{touched[0]}') SET LOCATION '{path}/_month={touched[0]}'")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(lh.bronze, "publish_partitions", stop_half_way)
+    with pytest.raises(RuntimeError, match="stopped"):
+        replicate.apply_batch(lh, lh.bronze, "bars", batch, BAR_KEYS, 0)
+    monkeypatch.undo()
+    assert replicate.apply_batch(lh, lh.bronze, "bars", batch, BAR_KEYS, 0)
+    assert [r["close"] for r in lh.bronze.read("bars").collect()] == [2.0, 2.0]
+    assert lh.change_log(lh.bronze, "bars").read().count() == 4  # both images of both rows
+
+
+def test_a_replaced_table_is_never_dropped(spark, monkeypatch):
+    lh = Lakehouse.open(spark)
+    replicate.full_load(lh, lh.bronze, "bars", dated(spark, dt.date(2024, 1, 5), dt.date(2024, 2, 5)), partitioning=BAR_PARTITIONING)
+    monkeypatch.setattr(lh.bronze, "_create", None)  # would fail if called
+    lh.bronze.replace("bars", dated(spark, dt.date(2024, 2, 6), dt.date(2024, 3, 5)))
+    assert sorted(r["date"].month for r in lh.bronze.read("bars").collect()) == [2, 3]

@@ -12,13 +12,14 @@ change logs that reach it.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import trim_space
 from tidemark.operators import changes as cdc
-from tidemark.operators import refine, reports
+from tidemark.operators import audit, refine, reports
 from tidemark.operators.keyed import insert_missing, latest, newest_first, update_where, upsert
 from tidemark.operators.landing import earliest_delivery_per_day, newest_quote_per_symbol
 from tidemark.operators.refine import closes, enrich, load_model, prices, transform_changes
@@ -49,6 +50,7 @@ QUOTES_AT = dt.datetime(2024, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
 BARS_AT = dt.datetime(2024, 9, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
 EXCHANGE_TZ = "America/Sao_Paulo"
 ROWS_PER_FILE = 5_000_000
+SECTOR_REPORT = Path(__file__).parent / "models/sector_report.sql"
 
 
 def _lh(spark: SparkSession) -> Lakehouse:
@@ -179,6 +181,11 @@ def capture_quote_changes(spark: SparkSession, folder: str) -> DataFrame:
     return log.filter(F.col(COMMIT_VERSION) == version).select(*QUOTE_COLUMNS, CHANGE_TYPE)
 
 
+def quote_validity_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each version of a symbol's quote was in force, from the quote change log."""
+    return cdc.validity_periods(read_table(spark, folder, "quote_changes"), QUOTE_KEYS)
+
+
 # -- landing -------------------------------------------------------------------
 
 
@@ -424,6 +431,38 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return resp.rejects_by_day(read_table(spark, folder, "responses"))
 
 
+def gold_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold job: weekly and monthly price candles from the newest valid delivery of each bar, rebuilt in full."""
+    lh = _lh(spark)
+    valid = refine.clean_bars(read_table(spark, folder, "bars")).where("reason IS NULL")
+    bars = latest(valid, BAR_KEYS, newest_first("fetched_at", "close", "open", "high", "low", "volume"))
+    commit(lh, lh.gold, "candles", reports.candles(bars))
+    return lh.gold.read("candles")
+
+
+def sector_report_from_sql_file(
+    spark: SparkSession, folder: str, model: str | Path = SECTOR_REPORT, as_of: dt.date = GOLD_AS_OF
+) -> DataFrame:
+    """Gold job for users' own models: run a SQL file over the stored deviation report and listings, and keep its result."""
+    lh = _lh(spark)
+    gold.rebuild(lh, closes(read_table(spark, folder, "bronze_bars")), prices(read_table(spark, folder, "bronze_quotes")), as_of)
+    commit(lh, lh.landing, "listings", read_table(spark, folder, "listings"))
+    return gold.run_sql_file(lh, model)
+
+
+# -- audits ----------------------------------------------------------------------
+
+
+def reconcile_bronze_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze bars that are missing, unsupported, repeated or revised since, judged by the landing deliveries."""
+    return audit.reconcile_bars(read_table(spark, folder, "bars"), read_table(spark, folder, "bronze_bars"))
+
+
+def plan_bar_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listed symbol's runs of missing trading days, so that their history can be requested again."""
+    return audit.missing_runs(read_table(spark, folder, "listings"), read_table(spark, folder, "bronze_bars"))
+
+
 # -- whole runs ------------------------------------------------------------------
 
 

@@ -132,6 +132,33 @@ def snapshot(changes: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     return latest_change(changes, keys).filter(F.col(CHANGE_TYPE) != DELETE).select(*payload)
 
 
+def validity_periods(changes: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """From when to when each version of a row was in force: its payload, ``valid_from``
+    and ``valid_to`` (NULL: still in force).
+
+    Any later change of the key ends a period, and a delete starts none. Periods without
+    length are left out. A key's changes are put in order month by month, and only the
+    first instant of each month is carried over to the month before, so that a key with
+    very many changes is not sorted by one task.
+    """
+    k = as_list(keys)
+    payload = [c for c in changes.columns if c not in CHANGE_METADATA]
+    one = latest_change(changes, [*k, COMMIT_VERSION]).withColumn("__month", F.trunc(COMMIT_TIMESTAMP, "month"))
+    in_month = Window.partitionBy(*k, "__month").orderBy(COMMIT_TIMESTAMP, COMMIT_VERSION)
+    one = one.withColumn("__next", F.lead(COMMIT_TIMESTAMP).over(in_month))
+    months = one.groupBy(*k, "__month").agg(F.min(COMMIT_TIMESTAMP).alias("__first"))
+    later = months.withColumn("__later", F.lead("__first").over(Window.partitionBy(*k).orderBy("__month"))).drop("__first")
+    same_key = [F.col(f"o.{c}").eqNullSafe(F.col(f"m.{c}")) for c in [*k, "__month"]]
+    periods = one.alias("o").join(later.alias("m"), same_key).select(
+        *[F.col(f"o.{c}") for c in payload],
+        F.col(CHANGE_TYPE),
+        F.col(COMMIT_TIMESTAMP).alias("valid_from"),
+        F.coalesce("__next", "__later").alias("valid_to"),
+    )
+    in_force = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
+    return periods.where((F.col(CHANGE_TYPE) != DELETE) & in_force).drop(CHANGE_TYPE)
+
+
 def history(changes: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """One line per commit version: its time and row counts by change type.
 

@@ -189,3 +189,22 @@ def range_position(quotes: DataFrame) -> DataFrame:
         hi.cast("double").alias("high_52w"),
         cents_to_double(hundredths).alias("pct_of_range"),
     )
+
+
+def candles(bars: DataFrame) -> DataFrame:
+    """Weekly (from Monday) and monthly candles of daily bars with one row per (symbol, date).
+
+    NULLs are ignored: the open is that of the first day that has one, the close that of
+    the last. ``first_day`` is the period's first calendar day, traded or not.
+    """
+    period = F.explode(F.create_map(F.lit("week"), F.trunc("date", "week"), F.lit("month"), F.trunc("date", "month")))
+    dated = bars.select("*", period.alias("period", "first_day"))
+    day_with = lambda c: F.when(F.col(c).isNotNull(), F.col("date"))
+    return dated.groupBy("symbol", "period", "first_day").agg(
+        F.min_by("open", day_with("open")).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", day_with("close")).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count("*").alias("days"),
+    )

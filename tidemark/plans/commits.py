@@ -20,6 +20,9 @@ from tidemark.sinks.tables import CHANGE_LOG, VERSION, TableStore
 
 ChangesFn = Callable[[DataFrame], DataFrame]
 
+# On a table: the write whose changes were logged last, whether or not it was published.
+LOGGED = "tidemark.logged"
+
 
 def next_version(lh: Lakehouse, store: TableStore, table: str) -> int:
     """The version the next write makes. A table created again after a drop goes
@@ -43,6 +46,7 @@ def commit(
     max_records_per_file: int | None = None,
     partitioning: Partitioning | None = None,
     partitions: Sequence[str] | None = None,
+    attempt: str | None = None,
 ) -> int:
     """Replace ``table`` with ``new``; ``changes(written)`` gives the rows to log.
 
@@ -51,6 +55,10 @@ def commit(
     ``partitioning`` partitions a new table. With ``partitions``, ``new``
     holds only the rows of those partitions of a partitioned table and only
     they are swapped; the other partitions are not rewritten.
+
+    ``attempt`` names the write, so that a retry knows it again. If the write stopped
+    after its changes were logged, the table may hold a part of it already, and what
+    the retry would log is only the rest: the log stays as it is then.
     """
     log = logs_changes(store, table) if log is None else log
     if store.exists(table):
@@ -58,8 +66,11 @@ def commit(
     path = store.write_version(table, new, max_records_per_file=max_records_per_file, partitioning=partitioning)
     written = store.read_version(path, new.schema, partitioning)
     version = next_version(lh, store, table)
-    if log and changes is not None:
+    retried = attempt is not None and store.properties(table).get(LOGGED) == f"{attempt}@{version}"
+    if log and changes is not None and not retried:
         lh.change_log(store, table).commit(changes(written), version)
+        if attempt is not None:
+            store.set_properties(table, {LOGGED: f"{attempt}@{version}"})
     all_props = {VERSION: str(version), **(props or {})}
     if log:
         all_props[CHANGE_LOG] = "true"

@@ -7,6 +7,8 @@ deviations, so the closes are aggregated a single time per run.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import Path
+from string import Formatter
 
 from pyspark.sql import DataFrame
 
@@ -37,3 +39,18 @@ def rebuild(
     report = deviations(store.read(MEANS), prices, ordered=False)
     commit(lh, store, DEVIATIONS, report)
     return store.read(DEVIATIONS).orderBy("symbol")
+
+
+def run_sql_file(lh: Lakehouse, path: str | Path) -> DataFrame:
+    """Run a file with one SQL query and keep its result as the gold table named after the file.
+
+    The query names stored tables in braces, as in ``FROM {deviations} d JOIN {listings} l``;
+    each is looked up in gold, silver, bronze and landing, in this order. Joins and
+    aggregates are welcome: the table is rebuilt in full on every run.
+    """
+    path = Path(path)
+    query = path.read_text()
+    names = {name for _, name, _, _ in Formatter().parse(query) if name}
+    result = lh.spark.sql(query, **{name: lh.find(name).read(name) for name in names})
+    commit(lh, lh.gold, path.stem, result)
+    return lh.gold.read(path.stem)

@@ -95,3 +95,10 @@ class Lakehouse:
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.stores[layer].read(table)
+
+    def find(self, table: str) -> TableStore:
+        """The layer that holds ``table``; the most refined one if several do."""
+        for layer in reversed(LAYERS):
+            if self.stores[layer].exists(table):
+                return self.stores[layer]
+        raise ValueError(f"no layer holds a table {table!r}")

@@ -88,6 +88,12 @@ def daily_refresh(lh: Lakehouse, responses: DataFrame, as_of) -> DataFrame:
     """Land a batch of responses and carry it through bronze, silver and gold;
     returns the deviation report."""
     landing.land(lh, responses)
+    return refresh_from_landing(lh, as_of)
+
+
+def refresh_from_landing(lh: Lakehouse, as_of) -> DataFrame:
+    """Bring bronze, silver and gold up to date with the landing tables. A bronze table that
+    is missing is loaded in full, and the later layers are rebuilt from it."""
     mirror_to_bronze(lh, "quotes", QUOTE_KEYS)
     landed = lh.landing.read("bars").select(*BAR_COLUMNS)
     mirror_to_bronze(lh, "bars", BAR_KEYS, source=landed, partitioning=BAR_PARTITIONING)

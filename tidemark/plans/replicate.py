@@ -10,7 +10,8 @@ Later runs read the source's change log as a stream, drain everything
 available and apply each micro-batch: the latest change per key decides
 (insert or postimage replaces the key's rows, delete removes them). A
 batch id already recorded on the table is skipped, so a retried batch
-applies nothing twice.
+applies nothing twice. The commit that last decided each key is kept beside
+the table, so changes that arrive late never undo newer ones.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators.changes import after_position, apply_changes, diff, latest_change
+from tidemark.operators.keyed import upsert
 from tidemark.operators.refine import transform_changes
 from tidemark.plans.commits import commit
 from tidemark.plans.lakehouse import APPLIED_BATCH, POSITION, Lakehouse
-from tidemark.schemas import COMMIT_TIMESTAMP
+from tidemark.schemas import COMMIT_TIMESTAMP, COMMIT_VERSION
 from tidemark.sinks.partitioning import Partitioning
 from tidemark.sinks.tables import CHECKPOINT, TableStore
 from tidemark.streaming.drain import drain, read_parquet_stream
@@ -53,10 +55,42 @@ def full_load(
         APPLIED_BATCH: "-1",
         POSITION: lh.encode_position(position),
     }
+    store.drop(_decided_by(table))
     commit(lh, store, table, source, props=props, partitioning=partitioning)
     return store.read(table)
 
 
+def _decided_by(table: str) -> str:
+    """The table that holds, for every key changed since the full load, the commit that decided it."""
+    return f"{table}_decided_by"
+
+
+def drop_outdated(
+    store: TableStore, table: str, changes: DataFrame, keys: Sequence[str], partitions: Sequence[str] | None
+) -> DataFrame:
+    """``changes`` (one a key) without those older than what their key already got.
+
+    Remembers the commits of the rest, deletes included, before anything is applied. The
+    commit that decided a key passes again, so a retried batch is applied in full.
+    """
+    name, k = _decided_by(table), list(keys)
+    commits = [COMMIT_TIMESTAMP, COMMIT_VERSION]
+    if not store.exists(name):
+        store.replace(name, changes.select(*k, *commits), partitioning=store.partitioning(table))
+        return changes
+    held = store.read(name) if partitions is None else store.read_partitions(name, partitions)
+    known = held.select(*k, F.struct(*commits).alias("__decided_by"))
+    newer = F.col("__decided_by").isNull() | (F.struct(*commits) >= F.col("__decided_by"))
+    current = changes.join(known, k, "left").where(newer).select(*changes.columns)
+    merged = upsert(held, current, k)
+    path = store.write_version(name, merged, partitioning=store.partitioning(name))
+    if partitions is None:
+        store.publish(name, path, merged)
+    else:
+        store.publish_partitions(name, path, partitions)
+    return current
+
+
 def apply_batch(
     lh: Lakehouse,
     store: TableStore,
@@ -90,8 +124,9 @@ def apply_batch(
         values = changes.select(p.value().cast("string")).distinct().collect()
         touched_parts = sorted(r[0] for r in values if r[0] is not None)
         before = store.read_partitions(table, touched_parts)
+    changes = drop_outdated(store, table, latest_change(changes, k), k, touched_parts)
     new = apply_changes(before, changes, k, on_existing_insert=on_existing_insert)
-    touched = latest_change(changes, k).select(*k)
+    touched = changes.select(*k)
 
     def logged(written: DataFrame) -> DataFrame:
         return diff(
@@ -99,7 +134,8 @@ def apply_batch(
         )
 
     props = {} if batch_id is None else {APPLIED_BATCH: str(batch_id)}
-    commit(lh, store, table, new, changes=logged, props=props, partitions=touched_parts)
+    attempt = None if batch_id is None else f"{lh.checkpoint(store, table)}/{batch_id}"
+    commit(lh, store, table, new, changes=logged, props=props, partitions=touched_parts, attempt=attempt)
     return True
 
 

@@ -194,20 +194,23 @@ class TableStore:
     ) -> int:
         """Point ``table`` at ``path`` (creating it if absent); returns the new version.
 
-        An unpartitioned table is repointed in one catalog call. A
-        partitioned one is declared again over the new folder, keeping its
-        properties (full rewrites of partitioned tables are rare: loads and
-        compactions; merges use :meth:`publish_partitions`).
+        An unpartitioned table is repointed in one catalog call, and a
+        partitioned one partition by partition, so readers always find it.
+        Only a table whose columns or partitioning change is declared again.
         """
         version = self.version(table) + 1
         all_props = {VERSION: str(version), **(props or {})}
         ident = self.ident(table)
         if self.exists(table):
             partitioning = partitioning or self.partitioning(table)
-            if partitioning is not None:
-                own = {k: v for k, v in self.properties(table).items() if k.startswith("tidemark.")}
+            columns = [(f.name, f.dataType.simpleString()) for f in schema_df.schema]
+            stored = [(f.name, f.dataType.simpleString()) for f in self.read(table).schema]
+            if columns != stored or partitioning != self.partitioning(table):
+                own = {k: v for k, v in self.properties(table).items() if k.startswith("tidemark.") and k != COLUMNS}
                 self.spark.sql(f"DROP TABLE {ident}")
                 self._create(table, path, schema_df, {**own, **all_props}, partitioning)
+            elif partitioning is not None:
+                return self.publish_partitions(table, path, None, all_props)
             else:
                 self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{path}'")
                 self.set_properties(table, all_props)
@@ -220,11 +223,11 @@ class TableStore:
         self,
         table: str,
         path: str,
-        touched: Sequence[str],
+        touched: Sequence[str] | None,
         props: dict[str, str] | None = None,
     ) -> int:
-        """Swap only the ``touched`` partitions of ``table`` for those written
-        under ``path``; a touched partition that was not written is dropped.
+        """Swap only the ``touched`` partitions (None: all) of ``table`` for those
+        written under ``path``; a touched partition that was not written is dropped.
 
         Each partition is repointed by itself, so other partitions are never
         rewritten; a reader may see some touched partitions before the rest.
@@ -235,7 +238,7 @@ class TableStore:
         written = {f.split(f"/{col}=", 1)[1].split("/", 1)[0] for f in files}
         existing = self.partitions(table)
         added, dropped = [], []
-        for value in touched:
+        for value in sorted(written | existing) if touched is None else touched:
             if value in written and value in existing:
                 self.spark.sql(
                     f"ALTER TABLE {ident} PARTITION ({col} = '{value}') SET LOCATION '{path}/{col}={value}'"
