@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import text_of
+from tidemark.llm.common import stored, text_of
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -61,7 +61,8 @@ def _shrunk(children: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
     The prior's strength m is fitted by moments over all children of the level:
     shares of n pages vary by mean * (1 - mean) * (1/n + (1 - 1/n) / (m + 1)).
     """
-    joined = children.join(parents.select(parent, F.col("mean").alias("prior")), parent)
+    # Read twice, and by every level below: written once, each level is worked out once.
+    joined = stored(children.join(parents.select(parent, F.col("mean").alias("prior")), parent), "page-outcomes")
     share, n = F.col("bad") / F.col("n"), F.col("n")
     spread = F.col("prior") * (1 - F.col("prior"))
     excess = F.sum(n * (share - F.col("prior")) ** 2 - spread) / F.sum((n - 1) * spread)
@@ -85,11 +86,12 @@ def host_scores(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     ``at_least`` (its lower bound, ``z`` posterior standard deviations below).
     """
     labelled = outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("int").alias("bad"))
-    hosts = (
+    hosts = stored(
         labelled.where("bad is not null and host != ''")
         .groupBy("host")
         .agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
-        .withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host")), "all": F.lit(1)})
+        .withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host")), "all": F.lit(1)}),
+        "labelled-hosts",
     )
     total = lambda *by: hosts.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     everything = total("all").withColumn("mean", (F.col("bad") + 0.5) / (F.col("n") + 1))
