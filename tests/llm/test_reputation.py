@@ -27,3 +27,24 @@ def test_hosts_borrow_strength(spark):
     assert scores["new.spam.net"]["mean"] > 0.8 > scores["new.fine.com"]["mean"]  # one bad page each, among different neighbours
     verdicts = {r.url: r.verdict for r in judge_urls(outcomes.select("url"), outcomes).collect()}
     assert verdicts["http://bad3.spam.net/"] == "block" and verdicts["http://good3.fine.com/"] == "allow"
+
+
+def test_unlabelled_hosts_take_after_their_domain(spark):
+    # Made up for the test: one domain with bad pages only, one with good ones only.
+    labelled = [(f"http://h{i}.spam.net/{j}", True) for i in range(10) for j in range(20)] + [(f"http://h{i}.fine.com/{j}", False) for i in range(10) for j in range(20)]
+    outcomes = spark.createDataFrame([*labelled, ("http://10.0.0.1/", True)], "url string, bad boolean")
+    urls = ["http://new.spam.net/", "http://u@new.spam.net.:80/", "http://new.fine.com/", "http://other.net/", "http://x.info/", "http://99.9.0.1/", "http:///x", None]
+    pages = spark.createDataFrame([(u, "a", "b") for u in urls], "url string, domain string, suffix string")
+    rows = {r.url: r for r in judge_urls(pages, outcomes).collect()}
+    assert len(rows) == len(urls)
+    assert rows[urls[0]].verdict == rows[urls[1]].verdict == "block" and rows[urls[2]].verdict == "allow"
+    host = {r.host: r for r in host_scores(outcomes).collect()}["h1.spam.net"]
+    assert host.at_least > rows[urls[0]].bad_share_at_least > rows["http://other.net/"].bad_share_at_least  # the further off, the less certain
+    assert rows["http://x.info/"].bad_share == rows["http://99.9.0.1/"].bad_share  # both by all pages
+    assert rows["http://x.info/"].verdict == "allow"
+    assert rows["http:///x"].bad_share is None and rows[None].verdict == "allow"
+
+
+def test_one_page_a_host(spark):
+    outcomes = spark.createDataFrame([("http://a.com/", True), ("http://b.org/", False)], "url string, bad boolean")
+    assert {r.host: r.n for r in host_scores(outcomes).collect()} == {"a.com": 1, "b.org": 1}
