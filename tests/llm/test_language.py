@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tidemark.llm.language import LanguageModel, fit, identify
-from tidemark.llm.queries import document_languages
+from tidemark.llm.queries import document_languages, held_out
 from tidemark.sources.tables import read_table
 
 
@@ -14,6 +14,15 @@ def test_held_out_accuracy(spark, data_dir):
     assert right[0] > 0.98 and right[1] < 0.01
 
 
+def test_a_language_never_learned_is_rejected(spark, data_dir):
+    docs = read_table(spark, str(data_dir / "sf0.01"), "documents").where("length(text) > 400").select("doc_id", "text", "lang")
+    for left_out in ("de", "en", "es", "fr"):
+        model = fit(docs.where(~held_out() & (F.col("lang") != left_out)))
+        found = identify(docs.where(held_out()), model).groupBy((F.col("lang") == left_out).alias("new"))
+        rejected = {r.new: r.share for r in found.agg(F.avg(F.col("language.rejected").cast("int")).alias("share")).collect()}
+        assert rejected[True] > 0.95 and rejected[False] < 0.01, (left_out, rejected)
+
+
 def test_odd_rows(spark, odd_docs, empty_docs):
     taught = spark.createDataFrame([("the river and the stone", "en"), ("der Fluss und der Stein", "de"), (None, "fr"), ("le", None)], "text string, lang string")
     found = identify(odd_docs, fit(taught))

@@ -13,7 +13,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import ship_package, text_of
@@ -25,8 +25,14 @@ DIMENSIONS = 4096
 #: Texts per language that the model is fitted on, about.
 SAMPLE = 400
 CENTROIDS = 3
-#: A text is rejected when its cosine to the nearest centroid is below this.
+#: A centroid stands for at least this share of its language's texts. One for a few texts
+#: with a wrong label would claim all texts of the language they are really in.
+LEAST_SHARE = 0.02
+#: A text is rejected when its cosine to the nearest centroid is below this, or more for longer texts.
 LEAST_COSINE = 0.1
+#: Texts come closer to all centroids as they grow, about with the root of how many trigrams they have.
+#: The limit grows alike, from so many different trigrams on, and up to so many.
+SHORT, LONG = 40, 1000
 UNKNOWN = "und"
 
 
@@ -58,7 +64,8 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
         nearest = (vectors @ centroids.T).argmax(axis=1)
         used = np.unique(nearest)
         centroids = unit_rows(np.stack([vectors[nearest == c].mean(axis=0) for c in used]))
-    return centroids
+    sizes = np.bincount((vectors @ centroids.T).argmax(axis=1), minlength=len(centroids))
+    return centroids[sizes >= LEAST_SHARE * len(vectors)]
 
 
 class LanguageModel:
@@ -82,15 +89,17 @@ class LanguageModel:
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         return unit_rows(np.log1p(counts) * self.idf)
 
-    def predict(self, texts: list[bytes]) -> list[tuple[str, float]]:
-        """The language and cosine of each text."""
+    def predict(self, texts: list[bytes], least_cosine: float = LEAST_COSINE) -> list[tuple[str, float, bool]]:
+        """The language and cosine of each text, and whether it is rejected."""
         if not texts or not self.languages:
-            return [(UNKNOWN, 0.0)] * len(texts)
-        cosines = self.vectors(np.stack([trigram_counts(t) for t in texts])) @ self.centroids.T
-        best = cosines.argmax(axis=1)
+            return [(UNKNOWN, 0.0, True)] * len(texts)
+        counts = np.stack([trigram_counts(t) for t in texts])
+        cosines = self.vectors(counts) @ self.centroids.T
+        best, score = cosines.argmax(axis=1), cosines.max(axis=1).clip(0.0, 1.0)
+        rejected = score < least_cosine * np.sqrt((counts > 0).sum(axis=1).clip(SHORT, LONG) / SHORT)
         return [
-            (self.languages[b], float(min(max(row[b], 0.0), 1.0))) if has_letter(text) else (UNKNOWN, 0.0)
-            for text, row, b in zip(texts, cosines, best, strict=True)
+            (self.languages[b], float(s), bool(r)) if has_letter(text) else (UNKNOWN, 0.0, True)
+            for text, b, s, r in zip(texts, best, score, rejected, strict=True)
         ]
 
 
@@ -122,18 +131,18 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", least_co
 
     The score is the cosine to the nearest centroid, 0 to 1. A text that is null or
     has no letter is ``und`` with score 0. Rejected are those, and texts whose score
-    is below ``least_cosine``. Only the text is looked at.
+    is below ``least_cosine``, or up to five times that for longer texts. Only the text
+    is looked at.
     """
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<name: string, score: double>")
+    @F.arrow_udf("struct<name: string, score: double, rejected: boolean>")
     def predict(texts: pa.Array) -> pa.Array:
         found = []
         for i in range(0, len(texts), 256):
-            found += model.value.predict(texts[i : i + 256].to_pylist())
-        return pa.StructArray.from_arrays([pa.array([n for n, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())], ["name", "score"])
+            found += model.value.predict(texts[i : i + 256].to_pylist(), least_cosine)
+        columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))]
+        return pa.StructArray.from_arrays(columns, ["name", "score", "rejected"])
 
-    found = docs.withColumn(into, predict(text_of(text).cast("binary")))
-    rejected: Column = (F.col(f"{into}.name") == UNKNOWN) | (F.col(f"{into}.score") < least_cosine)
-    return found.withColumn(into, F.col(into).withField("rejected", rejected))
+    return docs.withColumn(into, predict(text_of(text).cast("binary")))
