@@ -1,9 +1,12 @@
 """An exact round trip through an archive, and lookups in it."""
 
 import base64
+import glob
 import hashlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
+
 from tidemark.llm import warc
 from tidemark.session import new_run_id, shared_root
 
@@ -39,7 +42,24 @@ def test_round_trip(spark):
     assert len(archive.find("http://www.example.com/a?b=1")) == 3 and archive.find("http://nowhere.org") == []
 
 
+def test_lookup_by_directory(spark, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK", 3)
+    urls = [f"http://site{i % 7}.org/{i:03}" for i in range(60)] + ["http://site3.org/often"] * 8
+    folder = f"{shared_root(spark)}/archive-{new_run_id()}"
+    warc.write_archive(spark.createDataFrame([(i, u, f"<p>{i}</p>") for i, u in enumerate(urls)], "page_id long, url string, html string"), folder)
+    blocks = warc.build_index(spark, folder).count()
+    files = glob.glob(f"{folder.removeprefix('file:')}/index/*.parquet")
+    assert sum(pq.ParquetFile(f).num_row_groups for f in files) == blocks  # each can be read alone
+    archive = warc.Archive(spark, folder)
+    assert len(archive.directory) == blocks >= len(urls) / 3 and archive.first_keys == sorted(archive.first_keys)
+    assert all(len(archive.blocks_with(warc.url_key(u))) == 1 for u in urls[:60])
+    for url in (urls[0], urls[31], urls[59], urls[-1]):
+        assert sorted(int(c["page"]) for c in archive.find(url)) == [i for i, u in enumerate(urls) if u == url]
+    assert archive.find("http://a.aaa/") == archive.find("http://site3.org/0035") == archive.find("http://z.zzz/") == []
+
+
 def test_empty_archive(spark):
     folder = f"{shared_root(spark)}/archive-{new_run_id()}"
     warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), folder)
     assert warc.captures(warc.build_index(spark, folder)).count() == 0
+    assert warc.Archive(spark, folder).find("http://nowhere.org") == []

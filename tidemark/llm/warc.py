@@ -2,8 +2,8 @@
 
 Captures are keyed by url with the host reversed (``com,example,www)/path``), so a
 site's pages are neighbours. The sorted index lines are compressed in blocks. A
-sparse directory keeps the first key of each block: a lookup searches the
-directory, reads one block, searches in it, and reads the one record from its file.
+sparse directory of its own keeps the first key and the file of each block: a lookup
+searches the directory, reads one block, searches in it, and reads the one record from its file.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import base64
 import hashlib
 import json
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -33,6 +33,8 @@ ESCAPES = {"\r": "%0D", "\n": "%0A", "\t": "%09", " ": "%20"}
 FILE_BYTES = 32 << 20
 #: Index lines in a compressed block.
 BLOCK = 3000
+#: A Parquet row group for each block, so that a reader can fetch one block alone.
+GROUP_A_BLOCK = {"parquet.block.row.count.limit": "1"}
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -141,6 +143,7 @@ def build_index(spark: SparkSession, folder: str) -> DataFrame:
     """Read the archive in ``folder`` back, and write its index to ``folder``/index.
 
     One row is a compressed block of up to ``BLOCK`` sorted lines with its first key.
+    ``folder``/directory lists the first key and file of every block, in order of the keys.
     Returns the stored index.
     """
 
@@ -164,8 +167,10 @@ def build_index(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(f"{folder}/warc").select("path", "content")
     captures = stored(files.mapInArrow(read, "key string, line string"), "captures")
     ordered = captures.repartitionByRange("key", "line").sortWithinPartitions("key", "line")
-    ordered.mapInArrow(compress, "first_key string, last_key string, block binary").write.parquet(f"{folder}/index")
-    return spark.read.parquet(f"{folder}/index")
+    ordered.mapInArrow(compress, "first_key string, last_key string, block binary").write.options(**GROUP_A_BLOCK).parquet(f"{folder}/index")
+    index = spark.read.parquet(f"{folder}/index")
+    index.select("first_key", "last_key", F.col("_metadata.file_name").alias("file")).sort("first_key", "last_key").write.parquet(f"{folder}/directory")
+    return index
 
 
 def captures(index: DataFrame) -> DataFrame:
@@ -185,13 +190,29 @@ class Archive:
     """Look urls up in an archive."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.index = spark, spark.read.parquet(f"{folder}/index")
+        self.spark, self.folder = spark, folder
+        # A row for thousands of captures: small enough to hold.
+        rows = spark.read.parquet(f"{folder}/directory").select("first_key", "last_key", "file").collect()
+        self.directory = sorted(map(tuple, rows))
+        self.first_keys = [first for first, _, _ in self.directory]
+
+    def blocks_with(self, key: str) -> list[tuple[str, str, str]]:
+        """First key, last key and file of the blocks that can hold ``key``: one, or several if it has very many captures."""
+        # The last block that begins before the key may end with it.
+        start = max(bisect_left(self.first_keys, key) - 1, 0)
+        return [block for block in self.directory[start : bisect_right(self.first_keys, key)] if block[1] >= key]
 
     def find(self, url: str) -> list[dict]:
         """All captures of ``url``."""
         key = url_key(url)
-        # The directory: first and last keys only. Sorted as they are, Parquet skips most of it.
-        blocks = self.index.where((F.col("first_key") <= key) & (F.col("last_key") >= key))
+        places = self.blocks_with(key)
+        if not places:
+            return []
+        files = sorted({f"{self.folder}/index/{file}" for _, _, file in places})
+        # By the first keys' statistics, Parquet reads the row groups of these blocks only.
+        first, last = places[0][0], places[-1][0]
+        blocks = self.spark.read.schema("first_key string, last_key string, block binary").parquet(*files)
+        blocks = blocks.where(F.col("first_key").between(first, last) & (F.col("last_key") >= key))
         found = []
         for row in blocks.toLocalIterator():
             lines = zlib.decompress(row["block"]).decode().split("\n")
