@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, exact_dedup, language, packing, reputation, secrets, sharding, simhash, suffix_dedup, warc
+from tidemark.llm import decontaminate, exact_dedup, language, licenses, packing, reputation, resampling, secrets, sharding, simhash, suffix_dedup, warc
 from tidemark.llm.common import hexdigits
 from tidemark.session import new_run_id, shared_root
 from tidemark.sources.tables import read_table
@@ -141,3 +141,27 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash of every document and its group of near-duplicates."""
     groups = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return groups.select("doc_id", hexdigits(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def corpus_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a twentieth of the documents, by how much they are like the benchmark's texts."""
+    drawn = resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document names or quotes a licence, and which."""
+    found = licenses.find_licenses(read_table(spark, folder, "documents"))
+    named = F.filter("licenses", lambda s: (s["size"] <= 3) & s["label"].isin("mit", "apache", "gpl"))
+    labels = lambda spans: F.array_join(F.sort_array(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda s: s["start"])).cast("long").alias("first_word"),
+        F.array_max(F.transform(named, lambda s: s["start"])).cast("long").alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda s: s["score"])), F.lit(0.0)).alias("score"),
+        "licenses",
+    )
