@@ -1,8 +1,8 @@
 """Find and collapse stretches of text that repeat with a fixed period, such as looped lines.
 
 Periods are taken by octaves, from a power of two up to the next one. For each octave a
-document is cut into overlapping tiles as long as a few periods, so that a long document is
-spread over many tasks. A tile is solved by itself: Z-functions at the boundary in it tell
+document is cut into overlapping tiles as long as some periods, so that a long document is
+spread over many tasks. A tile is solved by itself: the Z-function at a boundary in it tells
 for all periods at once how far the text agrees with itself. The fragments are then
 shuffled by document and period, and stitched together where they meet.
 """
@@ -24,9 +24,11 @@ from tidemark.llm.common import ship_package, stored, text_of
 REPEATS, LEAST = 4, 6
 #: Words compared at once when looking for boundaries with a period near them.
 GRAM = 8
+#: A tile has so many boundaries, and so many words at least.
+BOUNDARIES, TILE = 8, 512
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
-TILES = "array<struct<octave: int, boundary: int, before: int, words: binary>>"
+TILES = "array<struct<octave: int, start: int, boundaries: binary, words: binary>>"
 FRAGMENTS = "array<struct<period: int, first: int, last: int>>"
 RUNS = "array<struct<start: long, period: long, length: long>>"
 
@@ -37,8 +39,8 @@ def word_numbers(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
 
 
-def tiles(words: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
-    """Octave, boundary, words before it, and words, of each tile that can hold a run.
+def tiles(words: np.ndarray) -> Iterator[tuple[int, int, bytes, bytes]]:
+    """Octave, first word's place, boundaries in it, and words, of each tile that can hold a run.
 
     In an octave from P on, boundaries are P words apart. A run of period p agrees with
     itself, p words on, over at least 3P words, so the next 2P words do so after one of them:
@@ -50,11 +52,16 @@ def tiles(words: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
             grams, length = grams[:-length] * STEP + grams[length:], 2 * length
         later = grams[octave:]
         rows = -(-len(later) // octave)
-        later = np.append(later, np.zeros(rows * octave - len(later), np.uint64)).reshape(rows, octave)
-        agree = (grams[: rows * octave : octave, None] == later).any(axis=1)
-        for boundary in (np.flatnonzero(agree) * octave).tolist():
-            start = max(0, boundary - octave)
-            yield octave, boundary, boundary - start, words[start : boundary + 5 * octave].tobytes()
+        if rows * octave > len(later):
+            later = np.append(later, np.zeros(rows * octave - len(later), np.uint64))
+        agree = (grams[: rows * octave : octave, None] == later.reshape(rows, octave)).any(axis=1)
+        if agree.any():
+            boundaries = np.flatnonzero(agree) * octave
+            step = max(BOUNDARIES * octave, TILE)
+            for own in np.split(boundaries, np.flatnonzero(np.diff(boundaries // step)) + 1):
+                # One octave before the first boundary, and five from the last: what a run needs to go on in the next tile.
+                start = max(0, int(own[0]) - octave)
+                yield octave, start, (own - start).astype(np.int32).tobytes(), words[start : own[-1] + 5 * octave].tobytes()
         octave *= 2
 
 
@@ -71,24 +78,35 @@ def z_function(s: Sequence[int]) -> list[int]:
     return z
 
 
-def fragments(octave: int, boundary: int, before: int, words: bytes) -> Iterator[tuple[int, int, int]]:
-    """Period, first and last place (excluded) around a tile's boundary where words equal those a period later.
+def fragments(octave: int, start: int, boundaries: bytes, words: bytes) -> Iterator[tuple[int, int, int]]:
+    """Period, first and last place (excluded) of the stretches in a tile whose words equal those a period later.
 
-    Leaves out periods that only repeat a shorter one.
+    Leaves out periods that only repeat a shorter one. Of the others, only one can hold for
+    two octaves from a boundary on: two would make a shorter one. So boundaries that a found
+    stretch covers so far need no look of their own.
     """
-    tile = np.frombuffer(words, np.uint32).tolist()
-    ahead = z_function(tile[before:])
-    found = [p for p in range(octave, min(2 * octave, len(ahead))) if ahead[p] >= 2 * octave]
-    if not found:
-        return
-    shortest = next(p for p in range(1, 2 * octave + 1) if p + ahead[p] >= 2 * octave)
-    # Backwards, the words before the boundary are looked for in those up to a period after it.
-    past = tile[before - 1 :: -1] if before else []
-    back = z_function([*past, -1, *tile[before + 2 * octave - 1 :: -1]])
-    for p in found:
-        if p == shortest or p % shortest:
-            at = before + 1 + 2 * octave - p
-            yield p, boundary - (back[at] if at < len(back) else 0), boundary + ahead[p]
+    tile, covered = np.frombuffer(words, np.uint32), 0
+
+    def agreeing(places: np.ndarray) -> int:
+        return len(places) if places.all() else int(places.argmin())
+
+    for at in np.frombuffer(boundaries, np.int32).tolist():
+        if at + 2 * octave <= covered:
+            continue
+        ahead = z_function(tile[at : at + 5 * octave].tolist())
+        found = [p for p in range(octave, min(2 * octave, len(ahead))) if ahead[p] >= 2 * octave]
+        if not found:
+            continue
+        shortest = next(p for p in range(1, 2 * octave + 1) if p + ahead[p] >= 2 * octave)
+        own = [p for p in found if p == shortest or p % shortest]
+        period = own[0] if own else shortest
+        last = at + agreeing(tile[at:-period] == tile[at + period :])
+        if own:
+            first = at - agreeing((tile[:at] == tile[period : at + period])[::-1])
+            yield period, start + first, start + last
+            covered = last
+        else:
+            covered = last + period - 2 * octave
 
 
 def stitched(found: DataFrame) -> DataFrame:
@@ -110,7 +128,7 @@ def collapsed(text: bytes, runs: Sequence[dict]) -> bytes:
     for run in runs:
         drop[run["start"] + run["period"]] += 1
         drop[run["start"] + run["length"]] -= 1
-    return b" ".join([word for word, d in zip(words, np.cumsum(drop).tolist(), strict=False) if not d]) if runs else b" ".join(words)
+    return b" ".join([word for word, d in zip(words, np.cumsum(drop).tolist(), strict=False) if not d])
 
 
 def collapse_runs(docs: DataFrame, text: str = "text", into: str = "periodic") -> DataFrame:
@@ -126,9 +144,11 @@ def collapse_runs(docs: DataFrame, text: str = "text", into: str = "periodic") -
 
     @F.arrow_udf(TILES)
     def cut(texts: pa.Array) -> pa.Array:
-        names = ("octave", "boundary", "before", "words")
+        names = {"octave": pa.int32(), "start": pa.int32(), "boundaries": pa.binary(), "words": pa.binary()}
         rows = [[dict(zip(names, tile, strict=True)) for tile in tiles(word_numbers(body.as_py().split()))] for body in texts]
-        return pa.array(rows, pa.list_(pa.struct([*((n, pa.int32()) for n in names[:3]), ("words", pa.binary())])))
+        return pa.array(rows, pa.list_(pa.struct(list(names.items()))))
+
+    cut = cut.asNondeterministic()  # so that Spark doesn't run it again to filter by its result
 
     @F.arrow_udf(FRAGMENTS)
     def solve(found: pa.Array) -> pa.Array:
@@ -139,17 +159,18 @@ def collapse_runs(docs: DataFrame, text: str = "text", into: str = "periodic") -
     def collapse(texts: pa.Array, runs: pa.Array) -> pa.Array:
         return pa.array([collapsed(t.as_py(), r.as_py()).decode() for t, r in zip(texts, runs, strict=True)], pa.string())
 
-    def result(rows: DataFrame, runs: Column) -> DataFrame:
-        body = text_of(F.col("_doc").getField(text)).cast("binary")
-        rows = rows.withColumn("_runs", F.coalesce(runs, F.array()).cast(RUNS))
-        return rows.select("_doc.*", F.struct(F.col("_runs").alias("runs"), collapse(body, "_runs").alias("text")).alias(into))
+    def result(rows: DataFrame, runs: Column, left: Column) -> DataFrame:
+        return rows.select("_doc.*", F.struct(runs.cast(RUNS).alias("runs"), left.alias("text")).alias(into))
 
+    body = text_of(F.col("_doc").getField(text))
     # Most texts have no tile that can hold a run. Only the others are written down and shuffled.
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc"), cut(text_of(text).cast("binary")).alias("_tiles"))
     some = F.size("_tiles") > 0
     tiled = stored(whole.where(some).withColumn("_row", F.monotonically_increasing_id()), "tiled")
-    dealt = tiled.select("_row", F.explode("_tiles").alias("_tile")).repartition("_row", "_tile.octave", "_tile.boundary")
+    dealt = tiled.select("_row", F.explode("_tiles").alias("_tile")).repartition("_row", "_tile.octave", "_tile.start")
     runs = stitched(dealt.select("_row", F.inline(solve("_tile"))))
     runs = runs.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("_found"))
-    with_runs = result(tiled.drop("_tiles").join(runs, "_row", "left"), F.col("_found"))
-    return result(whole.where(~some), F.lit(None)).unionByName(with_runs)
+    tiled = tiled.drop("_tiles").join(runs, "_row", "left").withColumn("_found", F.coalesce("_found", F.array().cast(RUNS)))
+    with_runs = result(tiled, F.col("_found"), collapse(body.cast("binary"), "_found"))
+    one_space = F.trim(F.regexp_replace(body, r"[\x20\x09-\x0D]+", " "))
+    return result(whole.where(~some), F.array(), one_space).unionByName(with_runs)
