@@ -2,6 +2,7 @@
 
     python -m tidemark gold_price_deviations /data/quotes --show 20
     python -m tidemark daily_refresh /data/quotes --output /data/reports/deviations
+    python -m tidemark daily_refresh /data/today --lakehouse prod
 
 The session is taken from ``spark-submit`` or created locally; the shared
 folder for tables and checkpoints is ``spark.checkpoint.dir``.
@@ -33,10 +34,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     parser.add_argument("--output", help="also write the result as Parquet to this folder")
+    parser.add_argument("--lakehouse", help="carry on with the tables stored under this name (daily_refresh)")
+    parser.add_argument("--create", action="store_true", help="allow a first run of --lakehouse, which finds no tables yet")
     args = parser.parse_args(argv)
+    settings = {"lakehouse": args.lakehouse, "create": args.create} if args.lakehouse else {}
+    if not settings.keys() <= inspect.signature(known[args.job]).parameters.keys():
+        parser.error(f"{args.job} keeps no lakehouse")
 
     spark = SparkSession.builder.appName(f"tidemark-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
-    result = known[args.job](spark, args.folder)
+    result = known[args.job](spark, args.folder, **settings)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     if args.show:

@@ -28,6 +28,7 @@ from tidemark.plans import gold, landing, pipeline, replicate
 from tidemark.plans.commits import append_logged, commit
 from tidemark.plans.lakehouse import Lakehouse
 from tidemark.schemas import (
+    BAR_COLUMNS,
     BAR_KEYS,
     BAR_PARTITIONING,
     CHANGE_TYPE,
@@ -41,6 +42,7 @@ from tidemark.schemas import (
 from tidemark.sinks import layout
 from tidemark.sinks.tables import CHANGE_LOG
 from tidemark.sources import responses as resp
+from tidemark.sources.fetch import recorded_answers
 from tidemark.sources.tables import read_table, table_path
 from tidemark.streaming.drain import single_file_glob
 
@@ -48,6 +50,7 @@ GOLD_AS_OF = dt.date(2024, 11, 27)
 REFRESH_AS_OF = dt.date(2024, 12, 31)
 QUOTES_AT = dt.datetime(2024, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
 BARS_AT = dt.datetime(2024, 9, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
+LOG_CUT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 EXCHANGE_TZ = "America/Sao_Paulo"
 ROWS_PER_FILE = 5_000_000
 SECTOR_REPORT = Path(__file__).parent / "models/sector_report.sql"
@@ -66,14 +69,15 @@ def _changes_path(folder: str, name: str) -> str:
 
 def bronze_quotes_initial_load(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze quote job, first run: copy the landing quotes in full (a multiset copy) and start a fresh stream position."""
-    lh = _lh(spark)
-    return replicate.full_load(lh, lh.bronze, "quotes", read_table(spark, folder, "quotes"))
+    lh, begun = _lh(spark), (dt.datetime.now(dt.timezone.utc), 0)
+    return replicate.full_load(lh, lh.bronze, "quotes", read_table(spark, folder, "quotes"), position=begun)
 
 
 def bronze_bars_initial_load(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze bar job, first run: copy every landing bar delivery, partitioned by month, with a fresh stream position."""
-    lh = _lh(spark)
-    return replicate.full_load(lh, lh.bronze, "bars", read_table(spark, folder, "bars"), partitioning=BAR_PARTITIONING)
+    lh, begun = _lh(spark), (dt.datetime.now(dt.timezone.utc), 0)
+    bars = read_table(spark, folder, "bars").select(*BAR_COLUMNS)
+    return replicate.full_load(lh, lh.bronze, "bars", bars, position=begun, partitioning=BAR_PARTITIONING)
 
 
 def _bronze_sync(spark, folder, table, keys, mode="overwrite") -> DataFrame:
@@ -181,6 +185,14 @@ def capture_quote_changes(spark: SparkSession, folder: str) -> DataFrame:
     return log.filter(F.col(COMMIT_VERSION) == version).select(*QUOTE_COLUMNS, CHANGE_TYPE)
 
 
+def fold_bar_change_log(spark: SparkSession, folder: str, cut: dt.datetime = LOG_CUT) -> DataFrame:
+    """Replace all of the stored bar change log before ``cut`` by the state it led to."""
+    store = _lh(spark).landing
+    store.replace("bar_changes", read_table(spark, folder, "bar_changes"))
+    store.replace("bar_changes", cdc.fold(store.read("bar_changes"), BAR_KEYS, cut))
+    return store.read("bar_changes")
+
+
 def quote_validity_periods(spark: SparkSession, folder: str) -> DataFrame:
     """From when to when each version of a symbol's quote was in force, from the quote change log."""
     return cdc.validity_periods(read_table(spark, folder, "quote_changes"), QUOTE_KEYS)
@@ -197,6 +209,18 @@ def parse_quote_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return resp.accepted_quotes(parsed_all).select(*resp.PARSED_COLUMNS)
 
 
+def fetch_and_land(spark: SparkSession, folder: str) -> DataFrame:
+    """Request every listed symbol, store and land the answers, and report each landed quote and its number of bars.
+
+    The newest stored response for a symbol stands for the API's answer.
+    """
+    lh, stored = _lh(spark), read_table(spark, folder, "responses")
+    landing.fetch_and_land(lh, read_table(spark, folder, "listings"), lambda symbols: recorded_answers(symbols, stored))
+    bars = lh.landing.read(landing.BARS).groupBy("symbol").agg(F.count("*").alias("bars"))
+    landed = lh.landing.read(landing.QUOTES).join(bars, "symbol", "left")
+    return landed.select(*QUOTE_COLUMNS, F.coalesce("bars", F.lit(0)).alias("bars"))
+
+
 def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored response that cannot be landed, with its first failing reason, kept in the quarantine table."""
     lh = _lh(spark)
@@ -466,9 +490,15 @@ def plan_bar_backfill(spark: SparkSession, folder: str) -> DataFrame:
 # -- whole runs ------------------------------------------------------------------
 
 
-def daily_refresh(spark: SparkSession, folder: str, as_of: dt.date = REFRESH_AS_OF) -> DataFrame:
-    """The whole daily run from stored responses: landing, bronze, silver and both gold reports."""
-    lh = _lh(spark)
+def daily_refresh(
+    spark: SparkSession, folder: str, as_of: dt.date = REFRESH_AS_OF, lakehouse: str | None = None, create: bool = False
+) -> DataFrame:
+    """The whole daily run from stored responses: landing, bronze, silver and both gold reports.
+
+    With ``lakehouse``, the responses are merged into the tables stored under that name, and
+    only what they change is carried on. ``create`` allows a first run, which finds none.
+    """
+    lh = Lakehouse.open(spark, lakehouse, create=create)
     return pipeline.daily_refresh(lh, read_table(spark, folder, "responses"), as_of)
 
 

@@ -132,6 +132,19 @@ def snapshot(changes: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     return latest_change(changes, keys).filter(F.col(CHANGE_TYPE) != DELETE).select(*payload)
 
 
+def fold(changes: DataFrame, keys: str | Sequence[str], cut) -> DataFrame:
+    """The log with everything before the instant ``cut`` replaced by the state it led to.
+
+    Per key, the latest earlier change becomes an insert with its own values, version and
+    time, or nothing if it is a delete. Later changes stay as they are. A snapshot as of
+    ``cut`` or later is the same from both logs. Readers that have not got as far as ``cut``
+    must do so first: they would miss the earlier deletes.
+    """
+    early = F.col(COMMIT_TIMESTAMP) < F.lit(cut).cast("timestamp")
+    state = latest_change(changes.where(early), keys).where(F.col(CHANGE_TYPE) != DELETE)
+    return changes.where(~early).unionByName(state.withColumn(CHANGE_TYPE, F.lit(INSERT)))
+
+
 def validity_periods(changes: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """From when to when each version of a row was in force: its payload, ``valid_from``
     and ``valid_to`` (NULL: still in force).

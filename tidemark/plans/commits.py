@@ -16,12 +16,15 @@ from tidemark.operators.keyed import insert_missing
 from tidemark.plans.lakehouse import Lakehouse
 from tidemark.schemas import CHANGE_TYPE, COMMIT_VERSION, INSERT
 from tidemark.sinks.partitioning import Partitioning
-from tidemark.sinks.tables import CHANGE_LOG, VERSION, TableStore
+from tidemark.sinks.layout import fold_small_files
+from tidemark.sinks.tables import CHANGE_LOG, FOLD_FILES, ROWS_PER_FILE, VERSION, TableStore
 
 ChangesFn = Callable[[DataFrame], DataFrame]
 
 # On a table: the write whose changes were logged last, whether or not it was published.
 LOGGED = "tidemark.logged"
+# On a table: the name of the batch that was added last.
+ADDED = "tidemark.added"
 
 
 def next_version(lh: Lakehouse, store: TableStore, table: str) -> int:
@@ -81,6 +84,31 @@ def commit(
     return version
 
 
+def set_flags(store: TableStore, table: str, *, log_changes: bool = False, rows_per_file: int | None = None, fold_files: bool = False) -> None:
+    """Store with an existing table how every later write has to treat it."""
+    flags = {CHANGE_LOG: str(log_changes).lower(), ROWS_PER_FILE: str(rows_per_file or ""), FOLD_FILES: str(fold_files).lower()}
+    store.set_properties(table, flags)
+
+
+def append_batch(lh: Lakehouse, store: TableStore, table: str, rows: DataFrame, batch: str) -> int:
+    """Add all ``rows`` to ``table``, repeats included, as the table's flags say.
+
+    ``batch`` names the rows: a batch that was added already is left out, so a job can be
+    run again. Rows are logged before they are added; folding files logs nothing.
+    """
+    if store.properties(table).get(ADDED) == batch:
+        return store.version(table)
+    if logs_changes(store, table):
+        version = next_version(lh, store, table)
+        log = lh.change_log(store, table)
+        log.commit(rows.withColumn(CHANGE_TYPE, F.lit(INSERT)), version)
+        rows = log.read().filter(F.col(COMMIT_VERSION) == version).select(*rows.columns)
+    store.append(table, rows, {ADDED: batch})
+    if store.properties(table).get(FOLD_FILES) == "true":
+        fold_small_files(store, table)
+    return store.version(table)
+
+
 def append_logged(
     lh: Lakehouse,
     store: TableStore,
@@ -90,17 +118,22 @@ def append_logged(
 ) -> int:
     """Append ``rows`` to an existing table, logged as inserts first.
 
-    The rows are computed once: when the table logs changes, the appended
-    rows are read back from the log folder just written. If that folder was
-    there before, an earlier attempt stopped half-way; what it had appended
-    already, by ``keys``, is not appended again.
+    The rows are computed once: when the table logs changes, the appended rows are read
+    back from the log folder just written. If that version's folder was there before, an
+    earlier attempt stopped half-way. It is finished first, from its own complete log, and
+    only what ``rows`` still adds by ``keys`` becomes a version of its own.
     """
+    if not logs_changes(store, table):
+        return store.append(table, rows)
+    log, columns = lh.change_log(store, table), rows.columns
     version = store.version(table) + 1
-    if logs_changes(store, table):
-        log = lh.change_log(store, table)
-        retried = log.last_version() >= version
-        log.commit(rows.withColumn(CHANGE_TYPE, F.lit(INSERT)), version)
-        rows = log.read().filter(F.col(COMMIT_VERSION) == version).select(*rows.columns)
-        if retried:
-            rows = insert_missing(store.read_touched(table, rows), rows, keys)
-    return store.append(table, rows)
+
+    def logged() -> DataFrame:
+        return log.read().filter(F.col(COMMIT_VERSION) == version).select(*columns)
+
+    if log.last_version() >= version:
+        store.append(table, insert_missing(store.read_touched(table, logged()), logged(), keys))
+        rows = insert_missing(store.read_touched(table, rows), rows, keys)
+        version += 1
+    log.commit(rows.withColumn(CHANGE_TYPE, F.lit(INSERT)), version)
+    return store.append(table, logged())

@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import configure, new_run_id, shared_root
+from tidemark.sinks.manifests import Manifests
 from tidemark.sinks.tables import CHANGE_LOG, CHECKPOINT, ChangeLog, TableStore
 
 APPLIED_BATCH = "tidemark.appliedBatch"
@@ -31,17 +32,22 @@ class Lakehouse:
     stores: dict[str, TableStore] = field(default_factory=dict)
 
     @classmethod
-    def open(cls, spark: SparkSession, name: str | None = None) -> Lakehouse:
-        """Open (or create) the lakehouse ``name`` below the shared folder.
+    def open(cls, spark: SparkSession, name: str | None = None, *, create: bool = False) -> Lakehouse:
+        """Open the lakehouse that is stored as ``name`` below the shared folder.
 
-        Without a name a new, empty one is created for this run.
+        All its tables, change logs and stream positions are there again, also in a new
+        session. A name under which nothing is stored is an error, unless ``create`` is
+        set. Without a name a new, empty one is made for this run alone.
         """
         configure(spark)
+        kept = name is not None
         name = name or f"run_{new_run_id()}"
         root = f"{shared_root(spark)}/tidemark/{name}"
         lh = cls(spark, root, f"tm_{name}")
+        if kept and not create and not any(Manifests(spark, f"{root}/manifests/{lh.prefix}_{layer}").read() for layer in LAYERS):
+            raise ValueError(f"no lakehouse is stored as {name!r} in {root}")
         for layer in LAYERS:
-            lh.stores[layer] = TableStore(spark, root, f"{lh.prefix}_{layer}")
+            lh.stores[layer] = TableStore(spark, root, f"{lh.prefix}_{layer}", kept=kept)
         return lh
 
     @property

@@ -10,6 +10,8 @@ creates the tables; later runs merge into them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,14 +137,16 @@ def land_quotes_daily(lh: Lakehouse, responses: DataFrame) -> DataFrame:
     the state after each day is the last quote per symbol up to that day;
     all days are computed in one distributed pass instead of one job per
     day. Per symbol, only one row per request day reaches the window that
-    compares consecutive days.
+    compares consecutive days. A table that exists is merged into.
     """
     store = lh.landing
     parsed_all = parse_batch(responses)
     quarantine(lh, parsed_all)
     day = instant_date("requested_at")
     parsed = accepted_quotes(parsed_all).withColumn("__day", day)
-    daily = latest(parsed, ["symbol", "__day"], request_order_desc())
+    daily = latest(parsed, ["symbol", "__day"], request_order_desc()).select("__day", *QUOTE_COLUMNS)
+    if store.exists(QUOTES):  # its rows come before all days
+        daily = daily.unionByName(store.read(QUOTES).withColumn("__day", F.lit(None).cast("date")))
     w = Window.partitionBy(*QUOTE_KEYS).orderBy("__day")
     row = F.struct(*[F.col(c) for c in QUOTE_COLUMNS])
     prev = F.lag(row).over(w)
@@ -161,7 +165,7 @@ def land_quotes_daily(lh: Lakehouse, responses: DataFrame) -> DataFrame:
     updated = ~first & ~unchanged
     version = F.unix_date("__day").cast("bigint")
     committed = F.timestamp_seconds((F.unix_date("__day") + 1) * 86400 - 1)
-    changes = steps.select(
+    changes = steps.where(F.col("__day").isNotNull()).select(
         version.alias(COMMIT_VERSION),
         committed.alias(COMMIT_TIMESTAMP),
         F.explode(
@@ -196,3 +200,33 @@ def fetch_and_store(lh: Lakehouse, symbols: DataFrame, fetcher, *, partitions: i
     fetched = fetch_responses(symbols, fetcher, partitions=partitions)
     lh.landing.append(RESPONSES, fetched)
     return lh.landing.read(RESPONSES)
+
+
+#: The answers of the last fetch, and on that table the version that was landed.
+ANSWERS = "answers"
+LANDED = "tidemark.landed"
+
+
+def fetch_and_land(lh: Lakehouse, symbols: DataFrame, request: Callable[[DataFrame], DataFrame]) -> None:
+    """Request all ``symbols``, store the answers, and land their quotes and bars.
+
+    ``request`` turns symbols into responses: :func:`fetch_responses` with a fetcher, or
+    stored ones. Its rows are computed once, into a table, and everything after reads that:
+    a repeated task cannot make quotes and bars come from different answers. If a run stops
+    before its answers are landed, the next one lands them first.
+    """
+    land_answers(lh)
+    lh.landing.replace(ANSWERS, request(symbols))
+    land_answers(lh)
+
+
+def land_answers(lh: Lakehouse) -> None:
+    """Land the stored answers of the last fetch, unless that was done, and add them to all responses."""
+    store = lh.landing
+    if not store.exists(ANSWERS) or store.properties(ANSWERS).get(LANDED) == str(store.version(ANSWERS)):
+        return
+    answers = store.read(ANSWERS)
+    known = store.read(RESPONSES) if store.exists(RESPONSES) else answers.limit(0)
+    store.append(RESPONSES, insert_missing(known, answers, ["response_id"]))
+    land(lh, answers)
+    store.set_properties(ANSWERS, {LANDED: str(store.version(ANSWERS))})

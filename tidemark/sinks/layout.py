@@ -61,6 +61,23 @@ def compact(store: TableStore, table: str, file_bytes: int = FILE_BYTES) -> Data
     return store.read(table)
 
 
+def fold_small_files(store: TableStore, table: str, file_bytes: int = FILE_BYTES) -> list[str]:
+    """Rewrite those partitions of ``table`` that have more files than their size and the
+    table's row limit call for; returns their values. Rows stay, and nothing is logged."""
+    p, limit = store.partitioning(table), store.rows_per_file(table)
+    if p is None:
+        compact(store, table, file_bytes)
+        return []
+    files = store.spark.table(store.ident(table)).groupBy(F.col(p.column).cast("string").alias("part"), "_metadata.file_path", "_metadata.file_size")
+    parts = files.agg(F.count("*").alias("rows")).groupBy("part").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("rows").alias("rows"))
+    wanted = F.greatest(F.ceil(F.col("bytes") / file_bytes), F.ceil(F.col("rows") / (limit or 2**62)), F.lit(1))
+    crowded = sorted(r["part"] for r in parts.where(F.col("files") > wanted).select("part").collect())
+    if crowded:
+        path = store.write_version(table, store.read_partitions(table, crowded), partitioning=p)
+        store.publish_partitions(table, path, crowded)
+    return crowded
+
+
 def _order_key(df: DataFrame, name: str, shared: int = 0) -> Column:
     """An order-preserving number for a column: days for dates, microseconds
     for timestamps, for text the 6 bytes after the ``shared`` ones that all values begin with."""

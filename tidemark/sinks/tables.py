@@ -17,6 +17,7 @@ import datetime as dt
 import re
 import uuid
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.schemas import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION
+from tidemark.sinks.manifests import Manifests
 from tidemark.sinks.partitioning import Partitioning
 
 VERSION = "tidemark.version"
@@ -31,6 +33,10 @@ CHANGE_LOG = "tidemark.changeLog"
 CHECKPOINT = "tidemark.checkpoint"
 COLUMNS = "tidemark.columns"
 PARTITIONING = "tidemark.partitioning"
+#: Flags that a table carries and every writer obeys: the most rows in a file, and whether
+#: small files are folded together after rows were added.
+ROWS_PER_FILE = "tidemark.rowsPerFile"
+FOLD_FILES = "tidemark.foldFiles"
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -42,9 +48,13 @@ def _check_ident(name: str) -> str:
 
 class TableStore:
     """Tables of one database (a layer such as ``landing`` or ``bronze``)
-    whose files live under ``root/<database>/<table>/``."""
+    whose files live under ``root/<database>/<table>/``.
 
-    def __init__(self, spark: SparkSession, root: str, database: str):
+    With ``kept``, a manifest of every table is written beside the files, and tables that
+    the catalog has forgotten since are declared again from it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str, *, kept: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = _check_ident(database)
@@ -52,6 +62,12 @@ class TableStore:
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/{self.database}'"
         )
+        self._manifests = Manifests(spark, f"{self.root}/manifests/{self.database}") if kept else None
+        # For each table: columns, location, and the partitions that lie elsewhere or were dropped (None).
+        self._states: dict[str, dict] = self._manifests.read() if kept else {}
+        for table, state in self._states.items():
+            if state["location"] and not self.exists(table):
+                self._restore(table, state)
 
     # -- names and metadata -------------------------------------------------
     def ident(self, table: str) -> str:
@@ -78,6 +94,20 @@ class TableStore:
         pairs = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
         self.spark.sql(f"ALTER TABLE {self.ident(table)} SET TBLPROPERTIES ({pairs})")
         self._props.pop(table, None)
+        self._keep(table)
+
+    def _keep(self, table: str) -> None:
+        """Write the table's manifest. Its location and properties change in it together."""
+        if self._manifests is not None:
+            own = {k: v for k, v in self.properties(table).items() if k.startswith("tidemark.")}
+            self._manifests.write(table, {**self._states[table], "properties": own})
+
+    def _restore(self, table: str, state: dict) -> None:
+        """Declare a table again from its manifest."""
+        partitioning = Partitioning.decode(state["properties"].get(PARTITIONING))
+        self._declare(table, state["columns"], state["location"], state["properties"], partitioning)
+        if state["partitions"]:
+            self._place_partitions(table, partitioning.column, state["partitions"])
 
     def version(self, table: str) -> int:
         return int(self.properties(table).get(VERSION, "0")) if self.exists(table) else 0
@@ -89,6 +119,11 @@ class TableStore:
                 return r["data_type"]
         raise KeyError(f"no location for {table}")
 
+    def rows_per_file(self, table: str) -> int | None:
+        """The most rows a file of the table may have, if it is flagged so."""
+        flag = self.properties(table).get(ROWS_PER_FILE) if self.exists(table) else None
+        return int(flag) if flag else None
+
     def partitioning(self, table: str) -> Partitioning | None:
         return Partitioning.decode(self.properties(table).get(PARTITIONING))
 
@@ -152,6 +187,7 @@ class TableStore:
         if partitioning is not None:
             df = df.withColumn(partitioning.column, partitioning.value()).hint("rebalance", partitioning.column)
         writer = df.write.mode("errorifexists").format("parquet")
+        max_records_per_file = max_records_per_file or self.rows_per_file(table)
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
         if partitioning is not None:
@@ -167,8 +203,14 @@ class TableStore:
         return self.spark.read.schema(full).parquet(path).select(*schema.names)
 
     def _create(self, table, path, schema_df: DataFrame, props: dict[str, str], partitioning) -> None:
+        fields = [[f.name, f.dataType.simpleString()] for f in schema_df.schema.fields]
+        self._states[table] = {"columns": fields, "location": path, "partitions": {}}
+        self._declare(table, fields, path, props, partitioning)
+        self._keep(table)
+
+    def _declare(self, table: str, fields: list, path: str, props: dict[str, str], partitioning) -> None:
         ident = self.ident(table)
-        fields = [(f.name, f.dataType.simpleString()) for f in schema_df.schema.fields]
+        fields = list(fields)
         meta = {COLUMNS: ",".join(n for n, _ in fields), **props}
         parts = ""
         if partitioning is not None:
@@ -213,6 +255,7 @@ class TableStore:
                 return self.publish_partitions(table, path, None, all_props)
             else:
                 self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{path}'")
+                self._states.setdefault(table, {})["location"] = path
                 self.set_properties(table, all_props)
         else:
             self._create(table, path, schema_df, all_props, partitioning)
@@ -236,26 +279,30 @@ class TableStore:
         ident = self.ident(table)
         files = self.spark.read.schema(self.spark.table(ident).schema).parquet(path).inputFiles()
         written = {f.split(f"/{col}=", 1)[1].split("/", 1)[0] for f in files}
-        existing = self.partitions(table)
-        added, dropped = [], []
-        for value in sorted(written | existing) if touched is None else touched:
-            if value in written and value in existing:
-                self.spark.sql(
-                    f"ALTER TABLE {ident} PARTITION ({col} = '{value}') SET LOCATION '{path}/{col}={value}'"
-                )
-            elif value in written:
-                added.append(f"PARTITION ({col} = '{value}') LOCATION '{path}/{col}={value}'")
-            elif value in existing:
-                dropped.append(f"PARTITION ({col} = '{value}')")
-        if added:
-            self.spark.sql(f"ALTER TABLE {ident} ADD {' '.join(added)}")
-        if dropped:
-            self.spark.sql(f"ALTER TABLE {ident} DROP {', '.join(dropped)}")
+        places = {
+            value: f"{path}/{col}={value}" if value in written else None
+            for value in (sorted(written | self.partitions(table)) if touched is None else touched)
+        }
+        self._place_partitions(table, col, places)
+        self._states.setdefault(table, {}).setdefault("partitions", {}).update(places)
         version = self.version(table) + 1
         self.set_properties(table, {VERSION: str(version), **(props or {})})
         self.spark.catalog.refreshTable(ident)
         return version
 
+    def _place_partitions(self, table: str, col: str, places: dict[str, str | None]) -> None:
+        """Point each partition at its place, adding those that are new; a place of None drops it."""
+        ident, existing = self.ident(table), self.partitions(table)
+        for value in sorted(existing & places.keys()):
+            if places[value]:
+                self.spark.sql(f"ALTER TABLE {ident} PARTITION ({col} = '{value}') SET LOCATION '{places[value]}'")
+        added = [f"PARTITION ({col} = '{v}') LOCATION '{place}'" for v, place in places.items() if place and v not in existing]
+        dropped = [f"PARTITION ({col} = '{v}')" for v, place in places.items() if not place and v in existing]
+        if added:
+            self.spark.sql(f"ALTER TABLE {ident} ADD {' '.join(added)}")
+        if dropped:
+            self.spark.sql(f"ALTER TABLE {ident} DROP {', '.join(dropped)}")
+
     def replace(
         self,
         table: str,
@@ -275,28 +322,42 @@ class TableStore:
         path = self.write_version(table, df, max_records_per_file=max_records_per_file, partitioning=partitioning)
         return self.publish(table, path, df, props, partitioning)
 
-    def append(self, table: str, df: DataFrame) -> int:
-        """Add the rows of ``df`` to ``table`` as new files.
+    def append(self, table: str, df: DataFrame, props: dict[str, str] | None = None) -> int:
+        """Add the rows of ``df`` to ``table`` as new files, and set ``props`` on it.
 
         Unpartitioned tables get new files in their folder; partitioned ones
         take the rows through ``INSERT INTO``, which writes each row into its
         partition's current location and registers new partitions.
         """
         if not self.exists(table):
-            return self.replace(table, df)
+            return self.replace(table, df, props=props)
         rows = df.select(*self.read(table).columns)
         p = self.partitioning(table)
         if p is not None:
             catalog_order = self.spark.table(self.ident(table)).columns
             rows = rows.withColumn(p.column, p.value()).hint("rebalance", p.column)
-            rows.select(*catalog_order).write.insertInto(self.ident(table))
+            with self._file_limit(table):  # an insert takes no option for it
+                rows.select(*catalog_order).write.insertInto(self.ident(table))
         else:
-            rows.write.mode("append").format("parquet").save(self.location(table))
+            with self._file_limit(table):
+                rows.write.mode("append").format("parquet").save(self.location(table))
         version = self.version(table) + 1
-        self.set_properties(table, {VERSION: str(version)})
+        self.set_properties(table, {VERSION: str(version), **(props or {})})
         self.spark.catalog.refreshTable(self.ident(table))
         return version
 
+    @contextmanager
+    def _file_limit(self, table: str):
+        """Files written meanwhile have at most the rows that the table allows."""
+        setting, limit = "spark.sql.files.maxRecordsPerFile", self.rows_per_file(table)
+        before = self.spark.conf.get(setting, "0")
+        try:
+            if limit:
+                self.spark.conf.set(setting, str(limit))
+            yield
+        finally:
+            self.spark.conf.set(setting, before)
+
     def drop(self, table: str) -> None:
         """Drop the catalog entry; the next run of a layer job reloads it in full.
 
@@ -305,6 +366,9 @@ class TableStore:
         """
         self.spark.sql(f"DROP TABLE IF EXISTS {self.ident(table)}")
         self._props.pop(table, None)
+        if self._manifests is not None and table in self._states:
+            self._states[table] = {"columns": [], "location": None, "partitions": {}, "properties": {}}
+            self._manifests.write(table, self._states[table])
 
 
 class ChangeLog:

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.keyed import latest
 from tidemark.schemas import RESPONSES
 
 Fetcher = Callable[[str], tuple[int, str | None]]
@@ -76,7 +77,10 @@ def fetch_responses(symbols: DataFrame, fetcher: Fetcher, *, partitions: int | N
             rows = []
             for sym in pdf["symbol"]:
                 sent = dt.datetime.now(dt.timezone.utc)
-                status, body = fetcher(sym)
+                try:
+                    status, body = fetcher(sym)
+                except Exception:  # one failed request must not stop the others
+                    status, body = 503, None
                 rows.append((sym, pd.Timestamp(sent), status, body))
             yield pd.DataFrame(rows, columns=["symbol", "requested_at", "status", "body"])
 
@@ -87,3 +91,21 @@ def fetch_responses(symbols: DataFrame, fetcher: Fetcher, *, partitions: int | N
     return fetched.select(rid.alias("response_id"), "symbol", "requested_at", "status", "body").select(
         *[F.col(f.name).cast(f.dataType) for f in RESPONSES.fields]
     )
+
+
+def recorded_answers(symbols: DataFrame, responses: DataFrame) -> DataFrame:
+    """The latest stored response for every symbol of ``symbols``, as if it had just been requested.
+
+    Replays a day from ``responses`` without the API. A symbol is matched exactly; one
+    without a response is answered by status 404.
+    """
+    newest = latest(responses, ["symbol"], [F.desc("requested_at"), F.desc("response_id")])
+    found = symbols.select("symbol").join(newest, "symbol", "left")
+    sent = F.coalesce("requested_at", F.current_timestamp())
+    return found.select(
+        F.coalesce("response_id", F.xxhash64("symbol", sent)).alias("response_id"),
+        "symbol",
+        sent.alias("requested_at"),
+        F.coalesce("status", F.lit(404)).alias("status"),
+        "body",
+    )
