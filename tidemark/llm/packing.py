@@ -29,8 +29,8 @@ SEQUENCE = 4096
 OPEN = 256
 #: Pieces that one task packs.
 TASK_PIECES = 50_000
-#: Encoded words a worker remembers (about 150 bytes each).
-REMEMBERED = 1_500_000
+#: Encoded words a Python worker remembers, about 150 bytes each. Every core has a worker of its own.
+REMEMBERED = 400_000
 #: In UTF-8, what only the tokenizer itself reads right: perhaps a special token, white space
 #: inside a word, or a character past the Latin ones (from U+0250 on, and U+0130, whose lower case is two).
 ODD_WORD = re.compile(rb"<|\xc2[\x85\xa0]|\xc4\xb0|\xc9[\x90-\xbf]|[\xca-\xff]")
@@ -171,7 +171,8 @@ def pack(pieces: DataFrame, length: int = SEQUENCE, most_open: int = OPEN, task_
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``length`` tokens (column ``length``).
 
     Every piece lies whole in one sequence, and a sequence is filled without gaps
-    from offset 0. Every task packs about ``task_pieces`` pieces into sequences of its own.
+    from offset 0. Every task packs about ``task_pieces`` pieces into sequences of its own,
+    where they lie: tokens are written once and not shuffled.
     """
     ship_package(pieces.sparkSession)
     pieces = stored(pieces, "pieces")
@@ -185,6 +186,7 @@ def pack(pieces: DataFrame, length: int = SEQUENCE, most_open: int = OPEN, task_
             ids, offsets = [task + s for s, _ in places], [o for _, o in places]
             yield pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(offsets, pa.int64())], ["sequence_id", "offset"])
 
-    # Rows are dealt out evenly and in the same way whenever a task runs again.
-    packed = pieces.repartition(tasks).withColumn("_place", place("length"))
-    return stored(packed.select(*pieces.columns, "_place.*"), "packed")
+    # A place depends on the pieces before it, so no filter may be moved ahead of this. A task
+    # that runs again reads the same stored rows in the same order.
+    packed = pieces.coalesce(tasks).withColumn("_place", place.asNondeterministic()("length"))
+    return packed.select(*pieces.columns, "_place.*")
