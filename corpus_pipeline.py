@@ -16,8 +16,17 @@ from tidemark.llm.queries import tokenizer_definition
 from tidemark.sources.tables import read_table
 
 
+#: Texts handed to Python at a time. Each core of an executor holds so many, and what becomes of them.
+BATCH = 2_000
+
+
+def in_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those unlike any known language."""
+    in_small_batches(spark)
     found = language.identify(docs, language.fit(docs), into="_language")
     return found.where(~F.col("_language.rejected")).drop("_language")
 
@@ -39,6 +48,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of the documents that are left, packed into sequences."""
+    in_small_batches(spark)
     return packing.pack(packing.token_pieces(docs, tokenizer_definition()))
 
 
