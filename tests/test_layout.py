@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import rows
 from tidemark.plans.lakehouse import Lakehouse
+from tidemark.schemas import BAR_PARTITIONING
 from tidemark.sinks import layout
 
 
@@ -56,3 +57,19 @@ def test_compaction_makes_fewer_files_or_none(spark):
 def test_texts_with_a_long_common_beginning_cluster(spark):
     df = spark.range(1_000).select(F.format_string("a-long-common-beginning-%04d", "id").alias("k"))
     assert layout.zorder_key(df, ["k"]).select("__z").distinct().count() > 100
+
+
+def test_files_of_a_partitioned_table_are_narrow_in_symbol_and_date(spark):
+    lh = Lakehouse.open(spark)
+    df = spark.range(30_000).select(
+        F.format_string("S%03d", F.col("id") % 50).alias("symbol"),
+        F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 182).cast("int")).alias("date"),
+    )
+    out = layout.cluster_by(lh.bronze, "bars", df, ["symbol", "date"], rows_per_file=1_000, partitioning=BAR_PARTITIONING)
+    assert rows(out) == rows(df)
+    files = spark.table(lh.bronze.ident("bars")).groupBy("_metadata.file_path").agg(
+        F.count_distinct("symbol").alias("symbols"), F.count_distinct("date").alias("days"), F.count_distinct("_month").alias("months")
+    ).collect()
+    assert {f["months"] for f in files} == {1} and len(files) >= 24
+    # Chosen at random, a file's symbols and days would be nearly all 50 and 30 of its month.
+    assert sum(f["symbols"] * f["days"] for f in files) / len(files) < 50 * 30 / 3

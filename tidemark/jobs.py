@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import trim_space
+from tidemark.functions.time import instant_date
 from tidemark.operators import changes as cdc
 from tidemark.operators import audit, refine, reports
 from tidemark.operators.keyed import insert_missing, latest, newest_first, update_where, upsert
@@ -335,7 +336,7 @@ def cluster_bronze_bars(spark: SparkSession, folder: str, rows_per_file: int = R
     """Rewrite the bronze bars Z-ordered on symbol and date so filters on either skip files."""
     lh = _lh(spark)
     return layout.cluster_by(
-        lh.bronze, "bars", read_table(spark, folder, "bronze_bars"), ["symbol", "date"], rows_per_file
+        lh.bronze, "bars", read_table(spark, folder, "bronze_bars"), ["symbol", "date"], rows_per_file, BAR_PARTITIONING
     )
 
 
@@ -403,6 +404,15 @@ def enrich_closes_with_listings(spark: SparkSession, folder: str) -> DataFrame:
     return enrich(bars, read_table(spark, folder, "listings"), ["symbol"], ["sector", "currency"])
 
 
+def bars_with_quote_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bronze close with the quote record that was in force when its day ended."""
+    bars = read_table(spark, folder, "bronze_bars").select("symbol", "date", "close")
+    periods = cdc.validity_periods(read_table(spark, folder, "quote_changes"), QUOTE_KEYS)
+    last_day = bars.agg(F.max("date")).first()[0]
+    quotes = cdc.in_force_by_day(periods, last_day).withColumnRenamed("price", "quote_price")
+    return enrich(bars, quotes, ["symbol", "date"], ["name", "currency", "quote_price", "range_52w", "valid_from"])
+
+
 # -- gold ----------------------------------------------------------------------
 
 
@@ -426,6 +436,20 @@ def trailing_means_month_ends(spark: SparkSession, folder: str, year: int = 2024
     return trailing_means_at(closes(read_table(spark, folder, "bronze_bars")), month_ends(year))
 
 
+def trailing_means_from_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trailing means after each month of bar changes, kept current from the changes alone."""
+    lh, changes = _lh(spark), read_table(spark, folder, "bar_changes")
+    month = F.trunc(instant_date(COMMIT_TIMESTAMP), "month")
+    for first in sorted(r[0] for r in changes.select(month).distinct().collect()):
+        following = (first + dt.timedelta(days=31)).replace(day=1)
+        start, end = (F.lit(dt.datetime(d.year, d.month, 1, tzinfo=dt.timezone.utc)) for d in (first, following))
+        batch = changes.where((F.col(COMMIT_TIMESTAMP) >= start) & (F.col(COMMIT_TIMESTAMP) < end))
+        as_of = following - dt.timedelta(days=1)
+        means = gold.means_from_changes(lh, batch, as_of)
+        lh.gold.append("means_by_month", means.select(F.lit(as_of).alias("as_of"), *means.columns))
+    return lh.gold.read("means_by_month")
+
+
 def deviations_with_listings(spark: SparkSession, folder: str, as_of: dt.date = GOLD_AS_OF) -> DataFrame:
     """The deviation report with each symbol's listed short name, sector and currency."""
     report = gold_price_deviations(spark, folder, as_of)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import as_list, rows_equal
+from tidemark.functions.time import instant_date
 from tidemark.operators.keyed import latest
 from tidemark.schemas import (
     CHANGE_METADATA,
@@ -172,6 +173,19 @@ def validity_periods(changes: DataFrame, keys: str | Sequence[str]) -> DataFrame
     return periods.where((F.col(CHANGE_TYPE) != DELETE) & in_force).drop(CHANGE_TYPE)
 
 
+def in_force_by_day(periods: DataFrame, until) -> DataFrame:
+    """Which version of a row was in force when each UTC day ended, up to the day ``until``.
+
+    Takes :func:`validity_periods` and adds ``date``. With one row for each key and day, other
+    tables find the version of their day by equality: no range has to be searched, and a
+    key with very many rows is spread over its days.
+    """
+    last = F.coalesce(F.date_sub(instant_date("valid_to"), 1), F.lit(until).cast("date"))
+    days = periods.withColumn("__first", instant_date("valid_from")).withColumn("__last", F.least(last, F.lit(until).cast("date")))
+    days = days.where(F.col("__first") <= F.col("__last"))
+    return days.withColumn("date", F.explode(F.sequence("__first", "__last"))).drop("__first", "__last")
+
+
 def history(changes: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """One line per commit version: its time and row counts by change type.
 

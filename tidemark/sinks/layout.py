@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sinks.partitioning import Partitioning
 from tidemark.sinks.tables import TableStore
 
 # Partitions are filled to this share of the row target, so that the
@@ -25,6 +26,8 @@ FILL = 0.9
 FILE_BYTES = 256 << 20
 # A clustered table has at least so many files, or its filters could skip none.
 LEAST_CLUSTERED = 16
+# And so many in each partition, on average.
+FILES_IN_PARTITION = 4
 
 
 def file_count(rows: int, rows_per_file: int) -> int:
@@ -139,9 +142,13 @@ def cluster_by(
     df: DataFrame,
     columns: Sequence[str],
     rows_per_file: int,
+    partitioning: Partitioning | None = None,
 ) -> DataFrame:
     """Replace ``table`` with ``df`` clustered on ``columns`` by Z-order.
 
+    A partitioned table is range-partitioned on its partition and the Z-value together, so
+    the order holds within each partition.
+
     Rows are range-partitioned on the Z-value into files of about
     ``rows_per_file`` rows and sorted inside each file, so every file (and
     Parquet row group) covers a narrow range of every clustering column and
@@ -149,7 +156,11 @@ def cluster_by(
     the clustering columns can be split over several files.
     """
     z = zorder_key(df, columns)
-    files = max(file_count(df.count(), rows_per_file), LEAST_CLUSTERED)
-    laid_out = z.repartitionByRange(files, "__z", *columns, F.xxhash64(*df.columns)).sortWithinPartitions("__z", *columns).drop("__z")
-    store.replace(table, laid_out, max_records_per_file=rows_per_file)
+    if partitioning is None and store.exists(table):
+        partitioning = store.partitioning(table)
+    part = [] if partitioning is None else [partitioning.value()]
+    size = df.agg(F.count("*"), F.count_distinct(*part) if part else F.lit(1)).first()
+    files = max(file_count(size[0], rows_per_file), LEAST_CLUSTERED, FILES_IN_PARTITION * size[1])
+    laid_out = z.repartitionByRange(files, *part, "__z", *columns, F.xxhash64(*df.columns)).sortWithinPartitions(*part, "__z", *columns)
+    store.replace(table, laid_out.drop("__z"), max_records_per_file=rows_per_file, partitioning=partitioning, laid_out=True)
     return store.read(table)

@@ -175,17 +175,20 @@ class TableStore:
         *,
         max_records_per_file: int | None = None,
         partitioning: Partitioning | None = None,
+        laid_out: bool = False,
     ) -> str:
         """Write ``df`` to a new directory of ``table`` and return its path.
 
         The table is not changed until :meth:`publish` points it there.
         With a partitioning, rows are shuffled once on the partition value and
         adaptive execution balances the write: few files per partition, and
-        large partitions split over several tasks.
+        large partitions split over several tasks. Rows that are ``laid_out`` already, in
+        tasks that each hold few partitions, are written as they come.
         """
         path = f"{self.folder(table)}/v{self.version(table) + 1:08d}-{uuid.uuid4().hex[:8]}"
         if partitioning is not None:
-            df = df.withColumn(partitioning.column, partitioning.value()).hint("rebalance", partitioning.column)
+            df = df.withColumn(partitioning.column, partitioning.value())
+            df = df if laid_out else df.hint("rebalance", partitioning.column)
         writer = df.write.mode("errorifexists").format("parquet")
         max_records_per_file = max_records_per_file or self.rows_per_file(table)
         if max_records_per_file:
@@ -311,6 +314,7 @@ class TableStore:
         props: dict[str, str] | None = None,
         max_records_per_file: int | None = None,
         partitioning: Partitioning | None = None,
+        laid_out: bool = False,
     ) -> int:
         """Replace the contents (and schema) of ``table`` with ``df``.
 
@@ -319,7 +323,9 @@ class TableStore:
         """
         if partitioning is None and self.exists(table):
             partitioning = self.partitioning(table)
-        path = self.write_version(table, df, max_records_per_file=max_records_per_file, partitioning=partitioning)
+        path = self.write_version(
+            table, df, max_records_per_file=max_records_per_file, partitioning=partitioning, laid_out=laid_out
+        )
         return self.publish(table, path, df, props, partitioning)
 
     def append(self, table: str, df: DataFrame, props: dict[str, str] | None = None) -> int:
