@@ -74,3 +74,12 @@ def percent_deviation(price: ColumnOrName, mean: ColumnOrName) -> Column:
     m_cents = (to_col(mean).cast("decimal(20,2)") * 100).cast(_WHOLE)
     hundredths = round_div_half_away(p_micros - m_cents * _MICROS_PER_CENT, m_cents)
     return cents_to_double(hundredths)
+
+
+def percent_change(price: ColumnOrName, base: ColumnOrName) -> Column:
+    """``(price - base) / base * 100`` of two six-place decimals, rounded half away from zero to 2 places.
+
+    NULL when either is NULL or the base is 0.
+    """
+    now, then = _micros(to_col(price)), _micros(to_col(base))
+    return cents_to_double(round_div_half_away((now - then) * 10_000, then))

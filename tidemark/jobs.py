@@ -43,6 +43,7 @@ from tidemark.schemas import (
 from tidemark.sinks import layout
 from tidemark.sinks.tables import CHANGE_LOG
 from tidemark.sources import responses as resp
+from tidemark.sources import shapes
 from tidemark.sources.fetch import recorded_answers
 from tidemark.sources.tables import read_table, table_path
 from tidemark.streaming.drain import single_file_glob
@@ -479,15 +480,26 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return resp.rejects_by_day(read_table(spark, folder, "responses"))
 
 
+def _valid_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest valid delivery of each bar."""
+    valid = refine.clean_bars(read_table(spark, folder, "bars")).where("reason IS NULL")
+    return latest(valid, BAR_KEYS, newest_first("fetched_at", "close", "open", "high", "low", "volume"))
+
+
 def gold_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Gold job: weekly and monthly price candles from the newest valid delivery of each bar, rebuilt in full."""
     lh = _lh(spark)
-    valid = refine.clean_bars(read_table(spark, folder, "bars")).where("reason IS NULL")
-    bars = latest(valid, BAR_KEYS, newest_first("fetched_at", "close", "open", "high", "low", "volume"))
-    commit(lh, lh.gold, "candles", reports.candles(bars))
+    commit(lh, lh.gold, "candles", reports.candles(_valid_bars(spark, folder)))
     return lh.gold.read("candles")
 
 
+def gold_sector_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold job: a daily price index for each sector, all its symbols weighing the same, rebuilt in full."""
+    lh = _lh(spark)
+    commit(lh, lh.gold, "sector_index", reports.sector_index(_valid_bars(spark, folder), read_table(spark, folder, "listings")))
+    return lh.gold.read("sector_index")
+
+
 def sector_report_from_sql_file(
     spark: SparkSession, folder: str, model: str | Path = SECTOR_REPORT, as_of: dt.date = GOLD_AS_OF
 ) -> DataFrame:
@@ -511,6 +523,20 @@ def plan_bar_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return audit.missing_runs(read_table(spark, folder, "listings"), read_table(spark, folder, "bronze_bars"))
 
 
+def flag_outlier_closes(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered closes far outside their symbol's range of the three months before, kept in a review table."""
+    lh = _lh(spark)
+    commit(lh, lh.silver, "close_review", audit.outlying_closes(read_table(spark, folder, "bars")))
+    return lh.silver.read("close_review")
+
+
+def response_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields of the API's answers by month and JSON type, with those that appeared, vanished or changed type."""
+    lh = _lh(spark)
+    commit(lh, lh.landing, "response_shapes", shapes.monthly_shapes(read_table(spark, folder, "responses")))
+    return shapes.shape_changes(lh.landing.read("response_shapes"))
+
+
 # -- whole runs ------------------------------------------------------------------
 
 

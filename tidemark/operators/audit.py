@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tidemark.operators.keyed import latest, newest_first
 from tidemark.schemas import BAR_KEYS
 
+#: Size of the quantile sketches. Their quartiles are off by about a third of a percent of the ranks.
+SKETCH = 1_000
+
 
 def reconcile_bars(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """Keys whose stored bar disagrees with the newest delivery, with the first failing check.
@@ -75,3 +78,24 @@ def missing_runs(listings: DataFrame, bars: DataFrame) -> DataFrame:
         .join(dated.select(F.col("day").alias("b"), F.col("date").alias("last_day")), "b")
         .select("symbol", "first_day", "last_day", (F.col("b") - F.col("a") + 1).alias("days"))
     )
+
+
+def outlying_closes(bars: DataFrame, months: int = 3, reach: float = 3.0, least: int = 20) -> DataFrame:
+    """Delivered closes far outside the range of their symbol's recent closes.
+
+    Recent are all closes delivered for the ``months`` calendar months before the close's own.
+    A close is reported if it lies more than ``reach`` times the distance of their quartiles
+    ``q1`` and ``q3`` outside them, and if there are at least ``least`` recent closes. Repeated
+    deliveries count and are reported each. The quartiles come from mergeable sketches of single
+    months: the closes are never sorted, and a symbol with very many is summed up where it lies.
+    """
+    priced = bars.where("close IS NOT NULL").select("symbol", "date", "close", "fetched_at", F.trunc("date", "month").alias("_month"))
+    monthly = priced.groupBy("symbol", "_month").agg(F.kll_sketch_agg_double("close", SKETCH).alias("sketch"))
+    judged = F.explode(F.array(*[F.add_months("_month", n).alias(str(n)) for n in range(1, months + 1)]))
+    recent = monthly.select("symbol", "sketch", judged.alias("_month")).groupBy("symbol", "_month")
+    merged = recent.agg(F.kll_merge_agg_double("sketch", SKETCH).alias("sketch"))
+    quartile = lambda rank: F.kll_sketch_get_quantile_double("sketch", F.lit(rank))
+    limits = merged.where(F.kll_sketch_get_n_double("sketch") >= least).select("symbol", "_month", quartile(0.25).alias("q1"), quartile(0.75).alias("q3"))
+    margin = reach * (F.col("q3") - F.col("q1"))
+    outside = (F.col("close") < F.col("q1") - margin) | (F.col("close") > F.col("q3") + margin)
+    return priced.join(limits, ["symbol", "_month"]).where(outside).drop("_month")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import (
@@ -22,6 +22,7 @@ from tidemark.functions.numeric import (
     rounded_mean_of,
 )
 from tidemark.functions.time import on_or_after_days_before
+from tidemark.operators.refine import enrich
 
 DEFAULT_HORIZONS = (90, 30, 7)
 
@@ -208,3 +209,18 @@ def candles(bars: DataFrame) -> DataFrame:
         F.sum("volume").alias("volume"),
         F.count("*").alias("days"),
     )
+
+
+def sector_index(bars: DataFrame, listings: DataFrame) -> DataFrame:
+    """A daily price index for each sector in which all its symbols weigh the same.
+
+    ``bars`` hold one positive close per (symbol, date). The level is 100 on a sector's first
+    date. From then on it moves by the mean of its symbols' closes relative to their own
+    previous ones, however long ago; ``symbols`` is their number. Symbols without a listing or
+    sector form the sector NULL. Only the days of a sector are chained, never its bars.
+    """
+    ratio = F.col("close") / F.lag("close").over(Window.partitionBy("symbol").orderBy("date"))
+    moves = enrich(bars.select("symbol", "date", ratio.alias("ratio")), listings, ["symbol"], ["sector"])
+    days = moves.groupBy("sector", "date").agg(F.count("ratio").alias("symbols"), F.avg("ratio").alias("_mean"))
+    so_far = F.product(F.coalesce("_mean", F.lit(1.0))).over(Window.partitionBy("sector").orderBy("date"))
+    return days.select("sector", "date", "symbols", (100 * so_far).alias("level"))
