@@ -118,8 +118,10 @@ class WordEncoder(dict):
         """
         from tiktoken import Encoding
 
-        model = json.loads(self.definition)["model"]
-        end, letters, special = model["end_of_word_suffix"], byte_letters(), self.tokenizer.get_added_tokens_decoder()
+        # Read from the definition: a worker that meets no odd word never loads the tokenizer itself.
+        definition = json.loads(self.definition)
+        model, special = definition["model"], {token["id"] for token in definition["added_tokens"]}
+        end, letters = model["end_of_word_suffix"], byte_letters()
         ranks = {}
         for token, id in model["vocab"].items():
             if id not in special:
