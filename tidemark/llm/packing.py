@@ -30,7 +30,7 @@ OPEN = 256
 #: Pieces that one task packs.
 TASK_PIECES = 50_000
 #: Encoded words a Python worker remembers, about 150 bytes each. Every core has a worker of its own.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 #: In UTF-8, what only the tokenizer itself reads right: perhaps a special token, white space
 #: inside a word, or a character past the Latin ones (from U+0250 on, and U+0130, whose lower case is two).
 ODD_WORD = re.compile(rb"<|\xc2[\x85\xa0]|\xc4\xb0|\xc9[\x90-\xbf]|[\xca-\xff]")
