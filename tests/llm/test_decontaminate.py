@@ -56,3 +56,15 @@ def test_words_of_long_texts_are_hashed_in_pieces(monkeypatch):
     whole = d.word_hashes(folded, *d.words_of(folded))
     monkeypatch.setattr(d, "PIECE", 64)
     assert (d.word_hashes(folded, *d.words_of(folded)) == whole).all() and len(whole) == 150
+
+
+def test_columns_named_like_the_working_ones_stay(spark):
+    docs = spark.createDataFrame([(1, "a b", 5, 6)], "doc_id long, text string, leaks int, _leaks int")
+    benchmark = spark.createDataFrame([(9, "b c")], "item_id long, text string")
+    assert [tuple(r) for r in d.decontaminate(docs, benchmark).collect()] == [(1, "a b", 5, 6)]
+
+
+def test_items_that_share_or_repeat_a_window():
+    items = [("a", b"x y x y x y"), ("b", b"y x"), ("c", b"X, Y"), ("d", b""), ("e", b"y")]
+    n, spans, found = d.Passages(items, 2).scan(b"q x y q")
+    assert (n, spans, found) == (4, [(1, 3)], {"a", "c", "e"})

@@ -8,7 +8,6 @@ verified word by word.
 from __future__ import annotations
 
 import string
-from collections import defaultdict
 from functools import cached_property
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import ship_package, text_of
+from tidemark.llm.common import ship_package, text_of, unused_name
 
 #: Words are runs of digits, letters and anything beyond ASCII, A-Z lower-cased. One byte for one,
 #: so positions in the folded text are those of the text.
@@ -25,7 +24,7 @@ WORD_BYTES = (string.digits + string.ascii_lowercase).encode() + bytes(range(128
 FOLD = bytes(b if b in WORD_BYTES else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 WINDOW = 10
 #: Benchmark text that one scan holds; a larger benchmark takes several scans.
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 16 << 20
 #: Long texts are hashed in pieces of about so many bytes.
 PIECE = 1 << 20
 
@@ -72,36 +71,53 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 
 class Passages:
-    """The windows of benchmark items: a hash set to scan with, and their words to verify hits."""
+    """The windows of benchmark items: sorted hashes to scan with, and where to read their words to verify hits.
+
+    Holds about three times the items' text, and some thirteen times while the index is made.
+    """
 
     def __init__(self, items: list[tuple[str, bytes]], window: int) -> None:
-        self.items, self.window = items, window
+        folded = [b" ".join(text.translate(FOLD).split()) + b" " for _, text in items]
+        self.ids, self.text, self.window = [item for item, _ in items], b"".join(folded), window
+        self.first = np.cumsum([0, *map(len, folded)])[:-1]
 
     @cached_property
-    def index(self) -> tuple[dict[int, np.ndarray], dict[bytes, set[str]]]:
-        hashes, owners = defaultdict(list), defaultdict(set)
-        for item, text in self.items:
-            folded = text.translate(FOLD)
-            words, parts = word_hashes(folded, *words_of(folded)), folded.split()
-            length = min(self.window, len(parts))
-            if length:
-                hashes[length].append(window_hashes(words, length))
-                for i in range(len(parts) - length + 1):
-                    owners[b" ".join(parts[i : i + length])].add(item)
-        return {n: np.unique(np.concatenate(h)) for n, h in hashes.items()}, dict(owners)
+    def index(self) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each window length, by hash: the hashes, where their words begin in the text, and the items' numbers."""
+        starts, ends = words_of(self.text)
+        words, found = word_hashes(self.text, starts, ends), {}
+        first = np.searchsorted(starts, self.first)  # each item's first word
+        n_words = np.diff(first, append=len(starts))
+        lengths = np.minimum(n_words, self.window)
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            own = np.flatnonzero(lengths == length)
+            n = n_words[own] - length + 1
+            item = np.repeat(own, n).astype(np.int32)
+            at = np.arange(n.sum()) + np.repeat(first[own] - np.cumsum(n) + n, n)
+            hashes = window_hashes(words, length)[at]
+            order = np.lexsort((item, hashes))
+            hashes, item, at = hashes[order], item[order], at[order]
+            # An item that repeats a window needs it once.
+            again = np.flatnonzero((hashes[1:] == hashes[:-1]) & (item[1:] == item[:-1])) + 1
+            begin, end = starts[at], ends[at + length - 1]
+            same = [i for i in again.tolist() if self.text[begin[i] : end[i]] == self.text[begin[i - 1] : end[i - 1]]]
+            found[length] = tuple(np.delete(column, same) for column in (hashes, begin.astype(np.int32), item))
+        return found
 
     def scan(self, text: bytes) -> tuple[int, list[tuple[int, int]], set[str]]:
         """Number of words, hit runs of words (end excluded), and the items found."""
-        folded, (hashes, owners) = text.translate(FOLD), self.index
+        folded = text.translate(FOLD)
         starts, ends = words_of(folded)
         words, spans, found = word_hashes(folded, starts, ends), [], set()
-        for length, known in hashes.items():
+        for length, (hashes, begin, item) in self.index.items():
             windows = window_hashes(words, length)
-            near = np.minimum(np.searchsorted(known, windows), len(known) - 1)
-            for i in np.flatnonzero(known[near] == windows).tolist():
-                owner = owners.get(b" ".join(folded[starts[i] : ends[i + length - 1]].split()))
-                if owner:
-                    found |= owner
+            low = np.searchsorted(hashes, windows)
+            for i in np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == windows).tolist():
+                passage = b" ".join(folded[starts[i] : ends[i + length - 1]].split()) + b" "
+                high = np.searchsorted(hashes, windows[i], side="right")
+                near = zip(begin[low[i] : high].tolist(), item[low[i] : high].tolist(), strict=True)
+                if owners := {self.ids[own] for at, own in near if self.text.startswith(passage, at)}:
+                    found |= owners
                     spans.append((i, i + length))
         return len(starts), merged(spans), found
 
@@ -181,14 +197,15 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", win
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    found = find_leaks(docs, benchmark, text, window, into="_leaks")
+    leaks = unused_name(docs, "leaks")
+    found = find_leaks(docs, benchmark, text, window, into=leaks)
+    hit = F.size(f"{leaks}.spans") > 0
     if remove == "documents":
-        return found.where(F.size("_leaks.spans") == 0).drop("_leaks")
+        return found.where(~hit).drop(leaks)
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         runs = ([(s["start"], s["end"]) for s in row] for row in spans.to_pylist())
         return pa.array([cut_leaks(t, r).decode() for t, r in zip(texts.to_pylist(), runs, strict=True)], pa.string())
 
-    hit = F.size("_leaks.spans") > 0
-    return found.withColumn(text, F.when(hit, cut(text_of(text).cast("binary"), F.col("_leaks.spans"))).otherwise(F.col(text))).drop("_leaks")
+    return found.withColumn(text, F.when(hit, cut(text_of(text).cast("binary"), F.col(f"{leaks}.spans"))).otherwise(F.col(text))).drop(leaks)
