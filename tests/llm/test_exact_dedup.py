@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 
-from tidemark.llm.exact_dedup import ROW_BITS, drop_copies, mark_copies
+from tidemark.llm.exact_dedup import LEAST_BITS, MOST_BITS, ROW_BITS, drop_copies, filter_size, mark_copies, split_repeats
 from tidemark.llm.queries import document_copies
 from tidemark.sources.tables import read_table
 
@@ -31,6 +31,14 @@ def test_a_filter_too_small_changes_nothing(odd_docs):
     assert sorted(map(str, crowded.collect())) == sorted(map(str, mark_copies(odd_docs).collect()))
 
 
+def test_a_filter_grows_with_the_texts_and_is_sent_in_slices(odd_docs):
+    assert filter_size(0) == LEAST_BITS and filter_size(10**12) == MOST_BITS
+    assert 16 * 10**8 <= filter_size(10**8) <= 32 * 10**8
+    whole = [sorted(map(str, half.collect())) for half in split_repeats(odd_docs, filter_bits=8 * ROW_BITS)]
+    sliced = [sorted(map(str, half.collect())) for half in split_repeats(odd_docs, filter_bits=8 * ROW_BITS, slice_bits=2 * ROW_BITS)]
+    assert sliced == whole and all(whole)
+
+
 def test_dropping_keeps_one_whole_row_of_each_text(odd_docs, empty_docs):
     kept = drop_copies(odd_docs)
     assert kept.columns == odd_docs.columns

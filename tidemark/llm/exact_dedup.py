@@ -1,6 +1,6 @@
 """Exact deduplication in two passes over the texts, with a Bloom filter between them.
 
-The first pass counts, for every text, two bits of a filter of fixed size; bits
+The first pass counts, for every text, two bits of a filter sized by their number; bits
 that two or more texts set make up the filter. The second pass looks each text up:
 a text with a bit missing has no copy and goes straight through. Only the rest
 is shuffled, compared by SHA-256 and resolved.
@@ -15,9 +15,16 @@ from tidemark.llm.common import lower_ascii, stored, text_of
 
 #: Bits in one row of the filter table, as ``bitmap_construct_agg`` makes them.
 ROW_BITS = 32768
-#: 32 MB when full. Good for some ten million texts; with more, more rows without a
-#: copy are shuffled too, and the result stays the same.
-FILTER_BITS = 1 << 28
+#: With so many bits for each text, about 2 % of the texts without a copy are shuffled too.
+TEXT_BITS = 16
+#: The filter is broadcast in slices of at most 128 MB, and has at most 8 of them: room for half a
+#: billion texts. With more, more rows without a copy are shuffled, and the result stays the same.
+SLICE_BITS, LEAST_BITS, MOST_BITS = 1 << 30, 1 << 24, 1 << 33
+
+
+def filter_size(texts: int) -> int:
+    """Bits of the filter for so many texts: a power of two."""
+    return min(MOST_BITS, max(LEAST_BITS, 1 << (texts * TEXT_BITS).bit_length()))
 
 
 def _lookup(text: Column, filter_bits: int) -> list[Column]:
@@ -40,7 +47,7 @@ def _is_set(bitmap: str, bit: str) -> Column:
     )
 
 
-def repeat_filter(docs: DataFrame, text: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:
+def repeat_filter(docs: DataFrame, text: str, filter_bits: int) -> DataFrame:
     """First pass: the filter as rows of ``_row`` and ``_bitmap``; at most ``filter_bits`` / 8 bytes."""
     places = docs.select(*_lookup(text_of(text), filter_bits))
     return (
@@ -53,12 +60,19 @@ def repeat_filter(docs: DataFrame, text: str = "text", filter_bits: int = FILTER
     )
 
 
-def split_repeats(docs: DataFrame, text: str = "text", filter_bits: int = FILTER_BITS) -> tuple[DataFrame, DataFrame]:
+def split_repeats(
+    docs: DataFrame, text: str = "text", filter_bits: int | None = None, slice_bits: int = SLICE_BITS
+) -> tuple[DataFrame, DataFrame]:
     """Second pass: (rows whose text surely has no copy, rows whose text may have one)."""
+    filter_bits = filter_bits or filter_size(docs.count())
     bits = stored(repeat_filter(docs, text, filter_bits), "repeat-filter")
     looked_up = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc"), *_lookup(text_of(text), filter_bits))
-    # The filter's size is fixed, whatever the corpus.
-    found = looked_up.join(F.broadcast(bits), "_row", "left")
+    slices = -(-filter_bits // slice_bits)
+    found = looked_up
+    for k in range(slices):  # each of a bounded size
+        part = bits.where(F.pmod("_row", F.lit(slices)) == k).withColumnRenamed("_bitmap", f"_bitmap{k}")
+        found = found.join(F.broadcast(part), "_row", "left")
+    found = found.withColumn("_bitmap", F.coalesce(*(f"_bitmap{k}" for k in range(slices)), F.lit(None)))
     may_repeat = F.coalesce(_is_set("_bitmap", "_bit1") & _is_set("_bitmap", "_bit2"), F.lit(False))
     return found.where(~may_repeat).select("_doc.*"), found.where(may_repeat).select("_doc.*")
 
@@ -68,7 +82,7 @@ def digest(text: Column) -> Column:
     return F.sha2(lower_ascii(text).cast("binary"), 256)
 
 
-def mark_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:
+def mark_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", filter_bits: int | None = None) -> DataFrame:
     """For every row: which document of its group of equal texts stays.
 
     Texts are equal when they are after lower-casing A-Z; null counts as empty. Of
@@ -88,7 +102,7 @@ def mark_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", filter_
     return single.unionByName(resolved)
 
 
-def drop_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:
+def drop_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", filter_bits: int | None = None) -> DataFrame:
     """``docs`` with one row of each group of equal texts: that with the largest id.
 
     All columns stay as they are. Of rows equal in text and id, any one stays.
