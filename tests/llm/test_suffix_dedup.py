@@ -58,3 +58,9 @@ def test_odd_rows(odd_docs, empty_docs):
     whole = cut_repeats(odd_docs)
     assert whole.columns == [*odd_docs.columns, "unique"] and whole.count() == odd_docs.count()
     assert cut_repeats(empty_docs).count() == 0
+
+
+def test_columns_named_like_the_working_ones_stay(spark):
+    docs = spark.createDataFrame([(1, "abcdefgh" * 9, 5, 6, 7)], "doc_id long, text string, parts int, _key int, _doc int")
+    row = cut_repeats(docs, length=40, gram=10).first()
+    assert tuple(row)[:5] == (1, "abcdefgh" * 9, 5, 6, 7) and row.unique.n_removed == 64 + 8

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import ship_package, stored, text_of
+from tidemark.llm.common import ship_package, stored, text_of, unused_name
 from tidemark.llm.components import connected_components
 
 BITS = 64
@@ -245,5 +245,6 @@ def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", **parameters) -> D
     apart, and so are rows that share the smallest id.
     """
     groups = near_duplicates(docs, id, **parameters)
-    dropped = stored(groups.where(F.col(id) != F.col("component_id")).select(F.col(id).alias("_dropped")), "near-duplicates")
-    return docs.join(dropped, F.col(id) == F.col("_dropped"), "left_anti")
+    name = unused_name(docs, "dropped")
+    dropped = stored(groups.where(F.col(id) != F.col("component_id")).select(F.col(id).alias(name)), "near-duplicates")
+    return docs.join(dropped, F.col(id) == F.col(name), "left_anti")

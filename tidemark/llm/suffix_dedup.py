@@ -298,6 +298,7 @@ def find_repeats(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, most_
     distinct = every.groupBy("gram", "snippet").agg(F.count("*").alias("copies"), F.min(F.struct(*KEY, "start", "size", "anchor")).alias("at"))
     distinct = stored(distinct.select("gram", "snippet", "copies", "at.*"), "distinct-snippets")
     crowded = distinct.groupBy("gram").count().where(F.col("count") > most_snippets).select("gram", F.lit(True).alias("crowded"))
+    crowded = stored(crowded, "crowded-grams")  # as a table, so that Spark can split the join at a hot gram
     own = F.substring("text", F.col("start") + 1, F.col("size")).alias("text")
     compared = texts.join(distinct.join(crowded, "gram", "left"), KEY).select("gram", "snippet", "copies", "anchor", own, "crowded")
     compared = stored(compared, "snippet-texts")
@@ -316,11 +317,13 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, gram:
     else, in the same text or another. All occurrences go, judged on the texts as they
     came. The struct holds ``text`` (binary, as a cut may split a character), ``n_bytes``,
     ``n_removed`` and ``n_spans``. A null text counts as empty; shorter texts stay whole.
+    All other columns stay as they are; one named ``into`` is replaced.
     """
     body = text_of(text)
     key = F.xxhash64(*(F.col(f"`{c}`") for c, kind in docs.dtypes if not kind.startswith(("map", "variant", "void"))))
-    docs = docs.withColumns({"_key": key, "_key2": F.xxhash64(F.lit("text"), body)})
-    repeats = stored(find_repeats(docs.select(*KEY, body.cast("binary").alias("text")), length, gram, **limits), "repeats")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c.lower() != into.lower())).alias("_doc")
+    keyed = docs.select(row, key.alias("_key"), F.xxhash64(F.lit("text"), body).alias("_key2"), body.cast("binary").alias("_body"))
+    repeats = stored(find_repeats(keyed.select(*KEY, F.col("_body").alias("text")), length, gram, **limits), "repeats")
 
     @F.arrow_udf("struct<text: binary, n_bytes: long, n_removed: long, n_spans: long>")
     def cut(texts: pa.Array, parts: pa.Array) -> pa.Array:
@@ -335,4 +338,4 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, gram:
         kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["text", "n_bytes", "n_removed", "n_spans"])
 
-    return docs.join(repeats, KEY, "left").withColumn(into, cut(body.cast("binary"), F.col("parts"))).drop(*KEY, "parts")
+    return keyed.join(repeats, KEY, "left").select("_doc.*", cut("_body", "parts").alias(into))
