@@ -10,6 +10,7 @@ from __future__ import annotations
 import pytest
 
 from tidemark.operators.changes import apply_changes, diff, history, latest_change
+from tidemark.operators.keyed import insert_missing, upsert
 from tidemark.operators.landing import (
     earliest_delivery_per_day,
     first_bar_per_day,
@@ -73,3 +74,20 @@ def test_trailing_means_pushes_the_window_into_the_scan(spark, small):
 def test_each_body_is_parsed_once(spark, small):
     plan = plans(spark, small)["parse"]._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+def test_keyed_merges_of_stored_tables_broadcast_neither_side(spark, tmp_path):
+    path = str(tmp_path / "bars")
+    row = "'A' symbol, date'2024-01-02' date, 1D close, 'insert' _change_type, 1L _commit_version, timestamp'2024-01-02' _commit_timestamp"
+    spark.range(1).selectExpr(*row.split(", ")).write.parquet(path)
+    changes, keys = spark.read.parquet(path), ["symbol", "date"]
+    bars = changes.select(*keys, "close")
+    merges = {
+        "upsert": upsert(bars, bars, keys),
+        "insert_missing": insert_missing(bars, bars, keys),
+        "apply_changes": apply_changes(bars, changes, keys),
+        "apply_changes_ignore": apply_changes(bars, changes, keys, on_existing_insert="ignore"),
+        "trailing_means": trailing_means(bars.withColumnRenamed("close", "price"), "2024-01-31"),
+    }
+    for name, df in merges.items():
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString(), name

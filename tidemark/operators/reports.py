@@ -22,6 +22,7 @@ from tidemark.functions.numeric import (
     rounded_mean_of,
 )
 from tidemark.functions.time import on_or_after_days_before
+from tidemark.operators.keyed import never_broadcast
 from tidemark.operators.refine import enrich
 
 DEFAULT_HORIZONS = (90, 30, 7)
@@ -68,7 +69,7 @@ def trailing_means(
         aggs += [F.sum(F.when(inside, p)).alias(f"__s{n}"), F.count(F.when(inside, p)).alias(f"__n{n}")]
     sums = recent.groupBy(key).agg(*aggs)
     symbols = closes.select(key).distinct()
-    out = symbols.join(sums, key, "left")
+    out = symbols.join(never_broadcast(sums), key, "left")
     return out.select(
         key, *[rounded_mean_of(F.col(f"__s{n}"), F.col(f"__n{n}")).alias(f"mean_{n}d") for n in horizons]
     )

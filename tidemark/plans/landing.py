@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import rows_equal
 from tidemark.functions.time import instant_date
 from tidemark.operators.changes import diff
-from tidemark.operators.keyed import insert_missing, latest, upsert
+from tidemark.operators.keyed import insert_missing, latest, never_broadcast, upsert
 from tidemark.operators.landing import (
     request_order_desc,
     first_bar_per_day,
@@ -67,7 +67,7 @@ def land_quotes(lh: Lakehouse, parsed: DataFrame) -> DataFrame:
         commit(lh, store, QUOTES, source, log=True, changes=lambda w: w.withColumn(CHANGE_TYPE, F.lit(INSERT)))
     else:
         before = store.read(QUOTES)
-        touched = before.join(source.select(*QUOTE_KEYS), QUOTE_KEYS, "left_semi")
+        touched = before.join(never_broadcast(source.select(*QUOTE_KEYS)), QUOTE_KEYS, "left_semi")
         commit(
             lh,
             store,

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators.changes import after_position, apply_changes, diff, latest_change
-from tidemark.operators.keyed import upsert
+from tidemark.operators.keyed import never_broadcast, upsert
 from tidemark.operators.refine import transform_changes
 from tidemark.plans.commits import commit
 from tidemark.plans.lakehouse import APPLIED_BATCH, POSITION, Lakehouse
@@ -81,7 +81,7 @@ def drop_outdated(
     held = store.read(name) if partitions is None else store.read_partitions(name, partitions)
     known = held.select(*k, F.struct(*commits).alias("__decided_by"))
     newer = F.col("__decided_by").isNull() | (F.struct(*commits) >= F.col("__decided_by"))
-    current = changes.join(known, k, "left").where(newer).select(*changes.columns)
+    current = changes.join(never_broadcast(known), k, "left").where(newer).select(*changes.columns)
     merged = upsert(held, current, k)
     path = store.write_version(name, merged, partitioning=store.partitioning(name))
     if partitions is None:
@@ -126,7 +126,7 @@ def apply_batch(
         before = store.read_partitions(table, touched_parts)
     changes = drop_outdated(store, table, latest_change(changes, k), k, touched_parts)
     new = apply_changes(before, changes, k, on_existing_insert=on_existing_insert)
-    touched = changes.select(*k)
+    touched = never_broadcast(changes.select(*k))
 
     def logged(written: DataFrame) -> DataFrame:
         return diff(
