@@ -146,3 +146,13 @@ def test_a_replaced_table_is_never_dropped(spark, monkeypatch):
     monkeypatch.setattr(lh.bronze, "_create", None)  # would fail if called
     lh.bronze.replace("bars", dated(spark, dt.date(2024, 2, 6), dt.date(2024, 3, 5)))
     assert sorted(r["date"].month for r in lh.bronze.read("bars").collect()) == [2, 3]
+
+
+def test_later_batches_of_a_replay_broadcast_no_stored_commits(spark):
+    lh = Lakehouse.open(spark)
+    first, later = (change(spark, "A", 2.0 + n, "update_postimage", n, n) for n in (1, 2))
+    replicate.full_load(lh, lh.bronze, "quotes", first.drop("_change_type", "_commit_version", "_commit_timestamp"))
+    replicate.replay_in_batches(lh, lh.bronze, "quotes", first, QUOTE_KEYS)
+    current = replicate.drop_outdated(lh.bronze, "quotes", later, QUOTE_KEYS, None)
+    assert "Broadcast" not in current._jdf.queryExecution().executedPlan().toString()
+    assert current.count() == 1
