@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from tidemark.llm import suffix_dedup
 from tidemark.llm.suffix_dedup import common_prefix, cut_repeats, sorted_suffixes
 
 
@@ -49,6 +50,24 @@ def test_passages_planted_in_other_texts(spark, limits):
         assert found[i].n_bytes - found[i].n_removed == len(kept)
 
 
+def test_snippets_of_a_common_passage_are_sorted_in_small_groups(spark, monkeypatch):
+    pick, sizes, compare = random.Random(3), [], suffix_dedup._compare
+    noise = lambda n: "".join(pick.choice("abcdefgh ") for _ in range(n))
+
+    def counted(snippets, *limits):
+        sizes.extend(r["count"] for r in snippets.groupBy("gram").count().collect())
+        return compare(snippets, *limits)
+
+    monkeypatch.setattr(suffix_dedup, "_compare", counted)
+    passage = noise(450)
+    texts = [noise(pick.randint(300, 400)) + passage[pick.randint(0, 30) :] + noise(300) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.unique for r in cut_repeats(docs).collect()}
+    for i, (kept, spans) in enumerate(plain([t.encode() for t in texts], 400)):
+        assert (bytes(found[i].text), found[i].n_spans) == (kept, spans), i
+    assert max(sizes) <= 250
+
+
 def test_odd_rows(odd_docs, empty_docs):
     rows = odd_docs.select("doc_id", "text").where("length(text) < 5000 or text is null")
     texts = [(r.doc_id, (r.text or "").encode()) for r in rows.collect()]
